@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catalogspark.operators import analytics as A
+from catalogspark.operators import quality as Q
 from catalogspark.operators import reports as R
 from catalogspark.sources.tables import read_table
 
@@ -74,3 +76,118 @@ def category_helpful_per_product_job(spark: SparkSession, root: str) -> DataFram
 
 def top_reviewers_job(spark: SparkSession, root: str) -> DataFrame:
     return R.top_reviewers(_t(spark, root, "reviews"), _t(spark, root, "product"))
+
+
+# ---- integrity checks ---------------------------------------------------------------------
+
+def _tables(spark: SparkSession, root: str):
+    from catalogspark.sources.tables import read_tables
+    return read_tables(spark, root)
+
+
+def product_duplicate_asins_job(spark: SparkSession, root: str) -> DataFrame:
+    return Q.product_duplicate_asins(_t(spark, root, "product"))
+
+
+def category_conflicting_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    return Q.category_conflicting_ids(_t(spark, root, "category"))
+
+
+def similar_duplicate_edges_job(spark: SparkSession, root: str) -> DataFrame:
+    return Q.similar_duplicate_edges(_t(spark, root, "similars"))
+
+
+def category_link_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
+    return Q.category_link_duplicates(_t(spark, root, "products_per_category"))
+
+
+def review_duplicate_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    return Q.review_duplicate_ids(_t(spark, root, "reviews"))
+
+
+def not_null_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    return Q.not_null_violations(_tables(spark, root))
+
+
+def review_orphans_job(spark: SparkSession, root: str) -> DataFrame:
+    return Q.review_orphans(_t(spark, root, "reviews"), _t(spark, root, "product"))
+
+
+def similar_orphans_job(spark: SparkSession, root: str) -> DataFrame:
+    return Q.similar_orphans(_t(spark, root, "similars"), _t(spark, root, "product"))
+
+
+def category_link_orphans_job(spark: SparkSession, root: str) -> DataFrame:
+    return Q.category_link_orphans(_t(spark, root, "products_per_category"), _t(spark, root, "product"),
+                                   _t(spark, root, "category"))
+
+
+def constraint_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return Q.constraint_report(_tables(spark, root))
+
+
+def repeated_reviews_job(spark: SparkSession, root: str) -> DataFrame:
+    return Q.repeated_reviews(_t(spark, root, "reviews"))
+
+
+# ---- descriptive analytics ------------------------------------------------------------------
+
+def product_review_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    return A.product_review_stats(_t(spark, root, "reviews"))
+
+
+def customer_review_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    return A.customer_review_stats(_t(spark, root, "reviews"))
+
+
+def group_monthly_ratings_job(spark: SparkSession, root: str) -> DataFrame:
+    return A.group_monthly_ratings(_t(spark, root, "reviews"), _t(spark, root, "product"))
+
+
+def rating_histogram_job(spark: SparkSession, root: str) -> DataFrame:
+    return A.rating_histogram(_t(spark, root, "reviews"), _t(spark, root, "product"))
+
+
+def helpfulness_by_rating_job(spark: SparkSession, root: str) -> DataFrame:
+    return A.helpfulness_by_rating(_t(spark, root, "reviews"))
+
+
+def category_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    return A.category_coverage(_t(spark, root, "category"), _t(spark, root, "products_per_category"),
+                               _t(spark, root, "reviews"))
+
+
+def products_without_reviews_job(spark: SparkSession, root: str) -> DataFrame:
+    return A.products_without_reviews(_t(spark, root, "product"), _t(spark, root, "reviews"))
+
+
+def rolling_product_rating_job(spark: SparkSession, root: str) -> DataFrame:
+    return A.rolling_product_rating(_t(spark, root, "reviews"))
+
+
+def similar_in_degree_job(spark: SparkSession, root: str) -> DataFrame:
+    return A.similar_in_degree(_t(spark, root, "similars"), _t(spark, root, "product"))
+
+
+def reciprocal_similars_job(spark: SparkSession, root: str) -> DataFrame:
+    return A.reciprocal_similars(_t(spark, root, "similars"))
+
+
+def similar_group_affinity_job(spark: SparkSession, root: str) -> DataFrame:
+    return A.similar_group_affinity(_t(spark, root, "similars"), _t(spark, root, "product"))
+
+
+def customer_cohort_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    return A.customer_cohort_retention(_t(spark, root, "reviews"))
+
+
+def review_group_year_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    return A.review_group_year_rollup(_t(spark, root, "reviews"), _t(spark, root, "product"))
+
+
+def salesrank_bands_job(spark: SparkSession, root: str) -> DataFrame:
+    return A.salesrank_bands(_t(spark, root, "product"), _t(spark, root, "reviews"))
+
+
+def review_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    return A.review_gaps(_t(spark, root, "reviews"))
