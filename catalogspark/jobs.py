@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from catalogspark.operators import analytics as A
+from catalogspark.operators import dump as D
+from catalogspark.operators import graph as G
 from catalogspark.operators import quality as Q
 from catalogspark.operators import reports as R
-from catalogspark.sources.tables import read_table
+from catalogspark.plans import load as L
+from catalogspark.session import scratch_dir
+from catalogspark.sources.tables import read_dump_lines, read_table
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -191,3 +195,84 @@ def salesrank_bands_job(spark: SparkSession, root: str) -> DataFrame:
 
 def review_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     return A.review_gaps(_t(spark, root, "reviews"))
+
+
+# ---- the raw dump -----------------------------------------------------------------------------
+
+def _parsed(spark: SparkSession, root: str):
+    return D.parse_dump(read_dump_lines(spark, root))
+
+
+def dump_records_job(spark: SparkSession, root: str) -> DataFrame:
+    return D.dump_records(_parsed(spark, root))
+
+
+def parse_dump_products_job(spark: SparkSession, root: str) -> DataFrame:
+    return D.extract_products(_parsed(spark, root))
+
+
+def parse_dump_similars_job(spark: SparkSession, root: str) -> DataFrame:
+    return D.extract_similars(_parsed(spark, root))
+
+
+def parse_dump_reviews_job(spark: SparkSession, root: str) -> DataFrame:
+    return D.extract_reviews(_parsed(spark, root))
+
+
+def parse_dump_categories_job(spark: SparkSession, root: str) -> DataFrame:
+    return D.extract_categories(_parsed(spark, root))
+
+
+def parse_dump_product_categories_job(spark: SparkSession, root: str) -> DataFrame:
+    return D.extract_product_categories(_parsed(spark, root))
+
+
+def dump_rejects_job(spark: SparkSession, root: str) -> DataFrame:
+    return D.find_rejects(_parsed(spark, root))
+
+
+def category_tree_from_dump_job(spark: SparkSession, root: str) -> DataFrame:
+    return D.category_tree(_parsed(spark, root))
+
+
+def category_ancestor_closure_job(spark: SparkSession, root: str) -> DataFrame:
+    return G.ancestor_closure(D.category_tree(_parsed(spark, root)))
+
+
+def load_catalog_dump_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the stored dump into a fresh catalogue folder (non-strict) and report row counts."""
+    return L.load_dump(spark, read_dump_lines(spark, root), scratch_dir(spark, "catalog-load"), strict=False)
+
+
+def catalog_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return L.catalog_changes(read_dump_lines(spark, root), _t(spark, root, "product"))
+
+
+# ---- the similar-product graph -----------------------------------------------------------------
+
+def _subject(spark: SparkSession, root: str) -> str | None:
+    return R.most_linked_product(_t(spark, root, "product"), _t(spark, root, "similars"))
+
+
+def similar_two_hop_job(spark: SparkSession, root: str) -> DataFrame:
+    return G.two_hop(_t(spark, root, "similars"), _subject(spark, root))
+
+
+def similar_neighborhood_sizes_job(spark: SparkSession, root: str) -> DataFrame:
+    return G.neighborhood_sizes(_t(spark, root, "similars"))
+
+
+def similar_hops_from_job(spark: SparkSession, root: str) -> DataFrame:
+    return G.hops_from(_t(spark, root, "similars"), _subject(spark, root))
+
+
+def similar_components_job(spark: SparkSession, root: str) -> DataFrame:
+    return G.connected_components(_t(spark, root, "similars"))
+
+
+def similar_pagerank_job(spark: SparkSession, root: str) -> DataFrame:
+    return G.pagerank(_t(spark, root, "similars"))
+
+
+def similar_triangles_job(spark: SparkSession, root: str) -> DataFrame:
+    return G.triangles(_t(spark, root, "similars"))

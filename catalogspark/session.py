@@ -50,3 +50,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (reliable, survives executor loss)."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def scratch_dir(spark: SparkSession, label: str) -> str:
+    """A new, unique output folder for a job run.
+
+    It lies under ``catalogspark.work.dir`` when set, otherwise beside the
+    shared checkpoint folder, so that every executor can reach it.
+    """
+    import uuid
+    base = spark.conf.get("catalogspark.work.dir", None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex}"

@@ -47,3 +47,46 @@ def register_views(tables: CatalogTables) -> None:
     """Register the five tables as temporary views under their own names for ad hoc SQL."""
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def replace_table(df: DataFrame, root: str, name: str) -> None:
+    """Replace a stored table so that readers never see a partial one.
+
+    The new rows are written completely to a staging folder first (the old
+    table stays readable throughout, and ``df`` may read it); only then are the
+    folders swapped by rename, and the old copy removed.
+    """
+    import uuid
+    spark = df.sparkSession
+    target = table_path(root, name)
+    tag = uuid.uuid4().hex
+    staging, retired = f"{target}.staging-{tag}", f"{target}.retired-{tag}"
+    conform(df, name).write.mode("errorifexists").parquet(staging)
+    fs, target_path = _fs(spark, target)
+    jvm = spark.sparkContext._jvm
+    if fs.exists(target_path):
+        fs.rename(target_path, jvm.org.apache.hadoop.fs.Path(retired))
+    fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target_path)
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(retired)):
+        fs.delete(jvm.org.apache.hadoop.fs.Path(retired), True)
+
+
+def row_counts(spark: SparkSession, root: str, names=TABLE_NAMES) -> DataFrame:
+    """One row per stored table: its name and row count."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+    parts = [read_table(spark, root, n).agg(F.count("*").alias("row_count"))
+             .select(F.lit(n).alias("table_name"), "row_count") for n in names]
+    return reduce(DataFrame.unionByName, parts)
