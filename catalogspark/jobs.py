@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from catalogspark.operators import analytics as A
+from catalogspark.operators import approx as X
+from catalogspark.operators import cooccurrence as C
 from catalogspark.operators import dump as D
 from catalogspark.operators import graph as G
 from catalogspark.operators import quality as Q
@@ -276,3 +278,33 @@ def similar_pagerank_job(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_triangles_job(spark: SparkSession, root: str) -> DataFrame:
     return G.triangles(_t(spark, root, "similars"))
+
+
+# ---- approximate answers, samples and co-review ---------------------------------------------
+
+def approx_distinct_reviewers_by_group_job(spark: SparkSession, root: str) -> DataFrame:
+    return X.distinct_reviewers_by_group(_t(spark, root, "reviews"), _t(spark, root, "product"))
+
+
+def approx_helpful_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    return X.helpful_quantiles(_t(spark, root, "reviews"), _t(spark, root, "product"))
+
+
+def approx_heavy_reviewers_job(spark: SparkSession, root: str) -> DataFrame:
+    return X.heavy_reviewers(_t(spark, root, "reviews"))
+
+
+def approx_similar_reviewer_sets_job(spark: SparkSession, root: str) -> DataFrame:
+    return X.similar_reviewer_sets(_t(spark, root, "reviews"))
+
+
+def review_sample_by_group_job(spark: SparkSession, root: str) -> DataFrame:
+    return X.sample_by_group(_t(spark, root, "reviews"), _t(spark, root, "product"))
+
+
+def co_reviewed_pairs_job(spark: SparkSession, root: str) -> DataFrame:
+    return C.co_reviewed_pairs(_t(spark, root, "reviews"))
+
+
+def similar_item_recommendations_job(spark: SparkSession, root: str) -> DataFrame:
+    return C.similar_item_recommendations(_t(spark, root, "reviews"), _t(spark, root, "similars"))
