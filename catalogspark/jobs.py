@@ -13,6 +13,7 @@ from catalogspark.operators import approx as X
 from catalogspark.operators import cooccurrence as C
 from catalogspark.operators import dump as D
 from catalogspark.operators import graph as G
+from catalogspark.operators import learning as M
 from catalogspark.operators import quality as Q
 from catalogspark.operators import reports as R
 from catalogspark.plans import load as L
@@ -308,3 +309,21 @@ def co_reviewed_pairs_job(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_item_recommendations_job(spark: SparkSession, root: str) -> DataFrame:
     return C.similar_item_recommendations(_t(spark, root, "reviews"), _t(spark, root, "similars"))
+
+
+# ---- learned models ------------------------------------------------------------------------
+
+def rating_factorization_job(spark: SparkSession, root: str) -> DataFrame:
+    return M.rating_factorization(_t(spark, root, "reviews"))
+
+
+def helpful_review_classifier_job(spark: SparkSession, root: str) -> DataFrame:
+    return M.helpful_review_classifier(_t(spark, root, "reviews"), _t(spark, root, "product"))
+
+
+def product_rating_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    return M.product_rating_forecast(_t(spark, root, "reviews"))
+
+
+def customer_segments_job(spark: SparkSession, root: str) -> DataFrame:
+    return M.customer_segments(_t(spark, root, "reviews"), _t(spark, root, "product"))

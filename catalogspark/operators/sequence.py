@@ -62,3 +62,22 @@ def dense_number(df: DataFrame, partition: list[str], order: str, name: str = "r
     return (numbered.join(offsets, keys, "inner")
             .withColumn(name, (F.col("__offset") + F.col("__local")).cast("bigint"))
             .drop(chunk, "__offset", "__local"))
+
+
+def index_keys(df: DataFrame, column: str, name: str = "index", buckets: int = 1024) -> DataFrame:
+    """Give each distinct value of ``column`` a dense integer 0..n-1.
+
+    Values are spread over ``buckets`` hash buckets; each bucket's values are
+    numbered in order inside the bucket and shifted by the count of all earlier
+    buckets, so no task ever holds more than one bucket and no label list is
+    collected to the driver.
+    """
+    values = df.select(column).distinct().filter(F.col(column).isNotNull())
+    staged = values.withColumn("__bucket", F.pmod(F.xxhash64(column), F.lit(buckets)))
+    counts = staged.groupBy("__bucket").agg(F.count("*").alias("__n"))
+    ordered = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__bucket", F.coalesce(F.sum("__n").over(ordered), F.lit(0)).alias("__offset"))
+    inside = Window.partitionBy("__bucket").orderBy(column)
+    return (staged.withColumn("__local", F.row_number().over(inside))
+            .join(offsets, "__bucket")
+            .select(column, (F.col("__offset") + F.col("__local") - 1).cast("int").alias(name)))
