@@ -17,6 +17,9 @@ from catalogspark.operators import learning as M
 from catalogspark.operators import quality as Q
 from catalogspark.operators import reports as R
 from catalogspark.plans import load as L
+from catalogspark.streaming import dump_files as SD
+from catalogspark.streaming import reviews as SR
+from catalogspark.streaming import sinks as ST
 from catalogspark.session import scratch_dir
 from catalogspark.sources.tables import read_dump_lines, read_table
 
@@ -327,3 +330,50 @@ def product_rating_forecast_job(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_segments_job(spark: SparkSession, root: str) -> DataFrame:
     return M.customer_segments(_t(spark, root, "reviews"), _t(spark, root, "product"))
+
+
+# ---- streaming ------------------------------------------------------------------------------
+
+def _stream_run(spark: SparkSession, label: str) -> tuple[str, str]:
+    base = scratch_dir(spark, label)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def _review_stream(spark: SparkSession, root: str):
+    from catalogspark.schema import SCHEMAS
+    return ST.read_stream(spark, f"{root}/reviews.parquet", SCHEMAS["reviews"])
+
+
+def stream_product_daily_reviews_job(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "stream-product-daily")
+    SR.product_daily_reviews(_review_stream(spark, root), out, ckpt)
+    return ST.read_upserted(spark, out)
+
+
+def stream_group_monthly_reviews_job(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "stream-group-monthly")
+    SR.group_monthly_reviews(_review_stream(spark, root), _t(spark, root, "product"), out, ckpt)
+    return ST.read_upserted(spark, out)
+
+
+def stream_review_dedup_job(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "stream-dedup")
+    SR.review_dedup(_review_stream(spark, root), out, ckpt)
+    return ST.read_upserted(spark, out)
+
+
+def stream_customer_activity_job(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "stream-activity")
+    SR.customer_activity(_review_stream(spark, root), out, ckpt)
+    return ST.read_upserted(spark, out)
+
+
+def stream_review_bursts_job(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "stream-bursts")
+    SR.review_bursts(_review_stream(spark, root), out, ckpt)
+    return SR.bursts_over(spark, out)
+
+
+def stream_dump_files_load_job(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "stream-dump")
+    return SD.dump_files_load(spark, f"{root}/dump_lines.parquet", out, ckpt)

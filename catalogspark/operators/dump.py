@@ -105,18 +105,22 @@ def dump_records(parsed: ParsedDump) -> DataFrame:
     return parsed.records.select("file", "first_line", "last_line", "asin", "n_lines")
 
 
-def extract_products(parsed: ParsedDump) -> DataFrame:
+def _by(per_file: bool) -> list[str]:
+    return ["file"] if per_file else []
+
+
+def extract_products(parsed: ParsedDump, per_file: bool = False) -> DataFrame:
     """One product row per record with an ASIN; a non-integer sales rank becomes NULL."""
     return (parsed.records.filter(F.col("asin").isNotNull())
-            .select("asin", "title", "product_group",
+            .select(*_by(per_file), "asin", "title", "product_group",
                     F.col("salesrank_text").try_cast("int").alias("salesrank")))
 
 
-def extract_similars(parsed: ParsedDump) -> DataFrame:
+def extract_similars(parsed: ParsedDump, per_file: bool = False) -> DataFrame:
     """Distinct (asin, target) edges; the leading count of each similar list is dropped."""
     tokens = F.split(F.col("value"), " ")
     return (parsed.items.filter((F.col("key") == "similar") & F.col("asin").isNotNull())
-            .select(F.col("asin").alias("product_asin"),
+            .select(*_by(per_file), F.col("asin").alias("product_asin"),
                     F.explode(F.slice(tokens, 2, F.size(tokens))).alias("similar_asin"))
             .distinct())
 
@@ -140,15 +144,15 @@ def _segments(parsed: ParsedDump) -> DataFrame:
                            F.regexp_extract("segment", CATEGORY_SEGMENT, 1).alias("name"))
 
 
-def extract_categories(parsed: ParsedDump) -> DataFrame:
+def extract_categories(parsed: ParsedDump, per_file: bool = False) -> DataFrame:
     """Distinct (id, name) over every well-formed path segment of the dump."""
-    return _segments(parsed).filter(F.col("id").isNotNull()).select("id", "name").distinct()
+    return _segments(parsed).filter(F.col("id").isNotNull()).select(*_by(per_file), "id", "name").distinct()
 
 
-def extract_product_categories(parsed: ParsedDump) -> DataFrame:
+def extract_product_categories(parsed: ParsedDump, per_file: bool = False) -> DataFrame:
     """Distinct links from a record's asin to every category on its paths, ancestors included."""
     return (_segments(parsed).filter(F.col("id").isNotNull() & F.col("asin").isNotNull())
-            .select(F.col("asin").alias("product_asin"), F.col("id").alias("category_id"))
+            .select(*_by(per_file), F.col("asin").alias("product_asin"), F.col("id").alias("category_id"))
             .distinct())
 
 
@@ -182,11 +186,11 @@ def _valid_review(c=F.col):
             & c("votes").isNotNull() & c("helpful").isNotNull())
 
 
-def extract_reviews(parsed: ParsedDump) -> DataFrame:
+def extract_reviews(parsed: ParsedDump, per_file: bool = False) -> DataFrame:
     """Every well-formed review line of a record with an ASIN, numbered 1..n in dump order."""
     valid = _review_lines(parsed).filter(_valid_review() & F.col("asin").isNotNull())
     numbered = dense_number(valid, ["file"], "line_no", "id")
-    return numbered.select("id", F.col("asin").alias("product_asin"), "date", "id_client",
+    return numbered.select(*_by(per_file), "id", F.col("asin").alias("product_asin"), "date", "id_client",
                            "rating", "votes", "helpful")
 
 
@@ -213,6 +217,13 @@ def find_rejects(parsed: ParsedDump) -> DataFrame:
             .unionByName(bad_review).unionByName(unmatched))
 
 
+def file_tables(parsed: ParsedDump) -> dict[str, DataFrame]:
+    """The five tables with a ``file`` column, each file parsed as a dump of its own."""
+    return {"product": extract_products(parsed, True), "similars": extract_similars(parsed, True),
+            "reviews": extract_reviews(parsed, True), "category": extract_categories(parsed, True),
+            "products_per_category": extract_product_categories(parsed, True)}
+
+
 def parse_tables(parsed: ParsedDump):
     """The five catalogue tables of one parsed dump, as a :class:`CatalogTables` bundle."""
     from catalogspark.schema import CatalogTables

@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs over reviews and dump files, with upserted output tables."""
