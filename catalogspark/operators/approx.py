@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from catalogspark.operators.analytics import reviews_with_main_group
+from catalogspark.session import cut_lineage
 
 HLL_LG_K = 14
 QUANTILE_ACCURACY = 10000
@@ -99,27 +100,63 @@ def _minhash_signatures(pairs: DataFrame, key: str, member: str, hashes: int) ->
     return pairs.groupBy(key).agg(*mins).select(key, F.array(*[f"h{i}" for i in range(hashes)]).alias("sig"))
 
 
+def _band_buckets(sigs: DataFrame, bands: int, rows_per_band: int, extra_rows: int,
+                  max_bucket: int) -> DataFrame:
+    """(asin, band, level, bucket) for every product and band, with oversized buckets split.
+
+    A bucket is first the hash of the band's signature rows.  A bucket holding
+    more than ``max_bucket`` products (one customer on many small reviewer sets
+    makes such buckets, and they grow with the data) is split by hashing one
+    more signature row into its key, up to ``extra_rows`` times.  Two products
+    stay together with probability equal to their Jaccard similarity, so true
+    pairs mostly stay and chance pairs part.  Buckets still oversized after the
+    last split agree on every row they were given and are kept whole.
+    """
+    base = bands * rows_per_band
+    keyed = sigs.select("asin", "sig", F.lit(0).alias("level"), F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda b: F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band)))).alias("band", "bucket"))
+    settled = []
+    for level in range(extra_rows + 1):
+        if level == extra_rows:
+            settled.append(keyed)
+            break
+        oversized = (keyed.groupBy("band", "bucket").agg(F.count("*").alias("n"))
+                     .filter(F.col("n") > max_bucket).select("band", "bucket"))
+        settled.append(keyed.join(oversized, ["band", "bucket"], "left_anti"))
+        hot = cut_lineage(keyed.join(oversized, ["band", "bucket"], "left_semi"))
+        if hot.limit(1).count() == 0:
+            break
+        keyed = hot.select("asin", "sig", F.lit(level + 1).alias("level"), "band",
+                           F.xxhash64("bucket", F.element_at("sig", base + level + 1)).alias("bucket"))
+    out = settled[0].select("asin", "band", "level", "bucket")
+    for part in settled[1:]:
+        out = out.unionByName(part.select("asin", "band", "level", "bucket"))
+    return out
+
+
 def similar_reviewer_sets(reviews: DataFrame, threshold: float = 0.5, min_clients: int = 20,
-                          bands: int = 64, rows_per_band: int = 4) -> DataFrame:
+                          bands: int = 64, rows_per_band: int = 4, max_bucket: int = 1000,
+                          extra_rows: int = 8) -> DataFrame:
     """Product pairs whose distinct-reviewer sets have Jaccard similarity >= ``threshold``.
 
     Candidates come from MinHash banding: two products are compared only when
     all signature rows of some band agree, which happens with probability
-    1 - (1 - J^r)^b (above 0.9998 for J >= 0.6 at the defaults).  Candidates
-    are then scored exactly on their reviewer sets.
+    1 - (1 - J^r)^b (above 0.9998 for J >= 0.6 at the defaults).  Buckets with
+    more than ``max_bucket`` products are split further (see ``_band_buckets``),
+    so no band emits all pairs of a large group.  Candidates are then scored
+    exactly on their reviewer sets.
     """
-    hashes = bands * rows_per_band
+    hashes = bands * rows_per_band + extra_rows
     members = reviews.select(F.col("product_asin").alias("asin"), "id_client").distinct()
     sizes = members.groupBy("asin").agg(F.count("*").alias("clients"))
     eligible = sizes.filter(F.col("clients") >= min_clients)
     members = members.join(eligible.select("asin"), "asin", "left_semi")
-    sigs = _minhash_signatures(members, "asin", "id_client", hashes)
-    keyed = sigs.select("asin", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band)))).alias("band", "bucket"))
+    sigs = cut_lineage(_minhash_signatures(members, "asin", "id_client", hashes))
+    keyed = _band_buckets(sigs, bands, rows_per_band, extra_rows, max_bucket)
     a, b = keyed.alias("a"), keyed.alias("b")
-    candidates = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-                         & (F.col("a.asin") < F.col("b.asin")))
+    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("band", "level", "bucket")]
+    candidates = (a.join(b, same[0] & same[1] & same[2] & (F.col("a.asin") < F.col("b.asin")))
                   .select(F.col("a.asin").alias("asin_a"), F.col("b.asin").alias("asin_b")).distinct())
     shared = (candidates.join(members.withColumnRenamed("asin", "asin_a"), "asin_a")
               .join(members.withColumnRenamed("asin", "asin_b"), ["asin_b", "id_client"], "left_semi")

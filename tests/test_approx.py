@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from catalogspark import jobs
 from catalogspark.operators import approx as X
@@ -104,3 +105,33 @@ def test_co_reviewed_pairs_without_pruning(spark):
                                      "rating int, votes int, helpful int")
     got = sorted(tuple(r) for r in C.co_reviewed_pairs(df).collect())
     assert got == [("P1", "P2", 1), ("P3", "P4", 1)]
+
+
+def _made_up_members(spark):
+    # Made-up reviews: customer H reviewed every product; each product has four
+    # customers of its own, except P0 and P1, which share all their customers.
+    rows = []
+    for p in range(60):
+        own = range(100, 104) if p < 2 else range(1000 + 4 * p, 1004 + 4 * p)
+        rows += [(f"P{p}", "H")] + [(f"P{p}", f"C{c}") for c in own]
+    rows.append(("P1", "H"))  # a repeated review counts once
+    return spark.createDataFrame(rows, "product_asin string, id_client string")
+
+
+def test_oversized_buckets_are_split(spark):
+    members = _made_up_members(spark).select(F.col("product_asin").alias("asin"), "id_client").distinct()
+    sigs = X._minhash_signatures(members, "asin", "id_client", 3 * 1 + 6)
+    keyed = X._band_buckets(sigs, bands=3, rows_per_band=1, extra_rows=6, max_bucket=4)
+    sizes = keyed.groupBy("band", "level", "bucket").agg(F.count("*").alias("n"),
+                                                         F.collect_set("asin").alias("asins")).collect()
+    assert keyed.count() == 60 * 3
+    for r in sizes:
+        assert r.n <= 4 or r.level == 6 or set(r.asins) == {"P0", "P1"}
+
+
+def test_similar_sets_with_hot_customer_match_brute_force(spark):
+    reviews = _made_up_members(spark)
+    got = {(r.asin_a, r.asin_b): r.jaccard
+           for r in X.similar_reviewer_sets(reviews, threshold=0.5, min_clients=5, bands=16, rows_per_band=2,
+                                            max_bucket=4).collect()}
+    assert got == {("P0", "P1"): 1.0}
