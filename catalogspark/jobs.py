@@ -254,6 +254,10 @@ def catalog_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return L.catalog_changes(read_dump_lines(spark, root), _t(spark, root, "product"))
 
 
+
+def catalog_deletions_job(spark: SparkSession, root: str) -> DataFrame:
+    return L.catalog_deletions(read_dump_lines(spark, root), _t(spark, root, "product"))
+
 # ---- the similar-product graph -----------------------------------------------------------------
 
 def _subject(spark: SparkSession, root: str) -> str | None:

@@ -98,6 +98,10 @@ ASIN: B000000003
     lines = mini_lines(spark, update, "update.txt")
     changes = sorted((r.asin, r.change) for r in L.catalog_changes(lines, read_table(spark, root, "product")).collect())
     assert changes == [("B000000002", "changed"), ("N000000001", "new")]
+    stored = [tuple(r) for r in read_table(spark, root, "product").collect()]
+    named = {"B000000002", "N000000001", "B000000003"}
+    deleted = sorted(tuple(r)[:4] for r in L.catalog_deletions(lines, read_table(spark, root, "product")).collect())
+    assert deleted == sorted(r for r in stored if r[0] not in named) and deleted
     appended = counts(L.append_dump(spark, lines, root))
     assert appended["product"] == 9 and appended["reviews"] == 11
     ids = [r.id for r in read_table(spark, root, "reviews").orderBy("id").collect()]
