@@ -378,6 +378,14 @@ def stream_review_bursts_job(spark: SparkSession, root: str) -> DataFrame:
     return SR.bursts_over(spark, out)
 
 
+
+def stream_category_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_run(spark, "stream-category-coverage")
+    category = _t(spark, root, "category")
+    links = SR.category_links(category, _t(spark, root, "products_per_category"))
+    SR.category_coverage_deltas(_review_stream(spark, root), links, out, ckpt)
+    return SR.category_coverage_over(spark, category, links, out)
+
 def stream_dump_files_load_job(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_run(spark, "stream-dump")
     return SD.dump_files_load(spark, f"{root}/dump_lines.parquet", out, ckpt)

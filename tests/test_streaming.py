@@ -3,6 +3,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
+from catalogspark.operators import analytics as A
 from catalogspark.operators import dump as D
 from catalogspark.schema import DUMP_LINES_SCHEMA, SCHEMAS
 from catalogspark.streaming import dump_files as SD
@@ -81,6 +82,23 @@ def test_bursts(spark, tmp_path, split_reviews):
          "FROM reviews GROUP BY 1, 2 HAVING count(*) >= 20")
 
 
+
+def test_category_coverage(spark, tmp_path, split_reviews):
+    root = data_dir("odd")
+    category = spark.read.parquet(f"{root}/category.parquet")
+    links = SR.category_links(category, spark.read.parquet(f"{root}/products_per_category.parquet"))
+    out = run_twice(spark, tmp_path, split_reviews, lambda s, o, c: SR.category_coverage_deltas(s, links, o, c))
+    same(SR.category_coverage_over(spark, category, links, out), A.CATEGORY_COVERAGE_SQL)
+
+
+def test_category_coverage_before_any_review(spark, tmp_path):
+    root = data_dir("odd")
+    category = spark.read.parquet(f"{root}/category.parquet")
+    links = SR.category_links(category, spark.read.parquet(f"{root}/products_per_category.parquet"))
+    got = SR.category_coverage_over(spark, category, links, str(tmp_path / "none"))
+    assert got.filter("reviewed > 0 OR reviews > 0").count() == 0
+    assert got.count() == category.select("id").distinct().count()
+
 def test_dump_files_stream(spark, tmp_path):
     """Two dump files landing one at a time; a restart must not append a file twice."""
     lines = pq.read_table(f"{data_dir('sf0.001')}/dump_lines.parquet").to_pylist()
