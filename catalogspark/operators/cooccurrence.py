@@ -5,7 +5,8 @@ of products they reviewed; one very active customer alone would produce
 billions of pairs.  The exact top-k below avoids that:
 
 1. The exact counts of the pairs among the ``probe`` most-reviewed products
-   give T, a lower bound on the k-th largest count of all pairs.
+   give T, a lower bound on the k-th largest count of all pairs.  While T is
+   below 2 the probe is widened (8 and 64 times as many products).
 2. Only products with at least T reviewers can reach T.  Among the customers
    left, the heavy ones are the (at most T-1) with more products than the T-th
    busiest customer.  A pair reaching T shares at least one light customer, so
@@ -14,7 +15,8 @@ billions of pairs.  The exact top-k below avoids that:
 3. For those candidates the heavy customers' share is added by a join, and the
    top k of the exact totals is the answer.
 
-If T is below 2 no pruning is possible and every customer's pairs are counted.
+If T is still below 2, hardly any products share two reviewers. No pruning is possible then,
+and every customer's pairs are counted.
 """
 
 from __future__ import annotations
@@ -41,11 +43,16 @@ def co_reviewed_pairs(reviews: DataFrame, k: int = 100, probe: int = 24) -> Data
     """The k product pairs (asin_a < asin_b) sharing the most distinct reviewers."""
     members = cut_lineage(reviews.select(F.col("product_asin").alias("asin"), "id_client").distinct())
     degree = members.groupBy("asin").agg(F.count("*").alias("clients"))
-    busiest = degree.orderBy(F.desc("clients"), "asin").limit(probe).select("asin")
-    probed = members.join(F.broadcast(busiest), "asin", "left_semi")
-    probe_counts = _pairs(probed).groupBy("asin_a", "asin_b").agg(F.count("*").alias("shared"))
-    kth = _top(probe_counts, k).agg(F.count("*").alias("n"), F.min("shared").alias("v")).first()
-    bound = kth["v"] if kth["n"] == k else 0
+    bound = 0
+    for size in (probe, probe * 8, probe * 64):
+        # At most ``size`` products are probed, so the broadcast list and the probe's pairs are bounded.
+        busiest = degree.orderBy(F.desc("clients"), "asin").limit(size).select("asin")
+        probed = members.join(F.broadcast(busiest), "asin", "left_semi")
+        probe_counts = _pairs(probed).groupBy("asin_a", "asin_b").agg(F.count("*").alias("shared"))
+        kth = _top(probe_counts, k).agg(F.count("*").alias("n"), F.min("shared").alias("v")).first()
+        bound = kth["v"] if kth["n"] == k else 0
+        if bound >= 2:
+            break
     if bound < 2:
         counts = _pairs(members).groupBy("asin_a", "asin_b").agg(F.count("*").alias("shared"))
         return _top(counts, k)
