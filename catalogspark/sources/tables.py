@@ -65,7 +65,9 @@ def replace_table(df: DataFrame, root: str, name: str) -> None:
 
     The new rows are written completely to a staging folder first (the old
     table stays readable throughout, and ``df`` may read it); only then are the
-    folders swapped by rename, and the old copy removed.
+    folders swapped by rename.  The previous copy is kept beside the table as
+    ``<table>.retired-<tag>``: the job never deletes stored data, and the
+    operator can restore or remove it.
     """
     import uuid
     spark = df.sparkSession
@@ -78,8 +80,6 @@ def replace_table(df: DataFrame, root: str, name: str) -> None:
     if fs.exists(target_path):
         fs.rename(target_path, jvm.org.apache.hadoop.fs.Path(retired))
     fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target_path)
-    if fs.exists(jvm.org.apache.hadoop.fs.Path(retired)):
-        fs.delete(jvm.org.apache.hadoop.fs.Path(retired), True)
 
 
 def row_counts(spark: SparkSession, root: str, names=TABLE_NAMES) -> DataFrame:
