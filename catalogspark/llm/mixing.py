@@ -56,8 +56,8 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, cap: float
     the words taken stay near the target.
 
     A source may hold most rows.  Its running sum is therefore built from
-    buckets: counts per (source, size class, bucket) give each bucket its start,
-    and only a bucket's own rows are ordered together.
+    buckets: counts per size class, and within a class per bucket, give each
+    bucket its start, and only a bucket's own rows are ordered together.
 
     NULL texts and texts without words have size 0 and take no words.  NULL is a
     source of its own.  Repeated rows and ids count as separate documents.
@@ -77,9 +77,12 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, cap: float
     group = sized.groupBy("source", "class", "bucket").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
     sources = group.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = capped_targets(sources, cyclic_weights(weights), share, cap)
-    along = (Window.partitionBy("source").orderBy("class", "bucket")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    starts = group.withColumn("before", F.coalesce(F.sum("n").over(along), F.lit(0)))
+    earlier = lambda *by: (Window.partitionBy(*by[:-1]).orderBy(by[-1]).rowsBetween(Window.unboundedPreceding, -1))
+    classes = (group.groupBy("source", "class").agg(F.sum("n").alias("n"))
+               .withColumn("lower", F.coalesce(F.sum("n").over(earlier("source", "class")), F.lit(0))).drop("n"))
+    starts = (group.alias("b").join(classes.alias("c"), F.col("b.source").eqNullSafe(F.col("c.source")) & (F.col("b.class") == F.col("c.class")))
+              .select("b.*", "c.lower")
+              .withColumn("before", F.col("lower") + F.coalesce(F.sum("n").over(earlier("source", "class", "bucket")), F.lit(0))))
     starts = (starts.alias("g").join(targets.alias("t"), F.col("g.source").eqNullSafe(F.col("t.source")))
               .select("g.source", "g.class", "g.bucket", "g.before", "t.source_size", "t.target"))
     placed = (sized.alias("d")

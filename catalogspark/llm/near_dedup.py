@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogspark.llm.texts import mix, row_slices, shingles, utf8, whole_groups, words
+from catalogspark.llm.texts import lowered, mix, row_slices, shingles, whole_groups, words
 from catalogspark.operators.graph import connected_components
 from catalogspark.session import cut_lineage
 
@@ -20,6 +20,8 @@ PARTS = BANDS * BAND_ROWS
 CHUNK = 64
 #: Signatures estimate the similarity with a deviation of about 0.04; pairs this far below still get the exact check.
 SLACK = 0.12
+#: From this estimate on a pair is as good as any other; the one with the smaller id is taken, so that bands agree.
+SURE = 0.92
 STEP = np.uint64(0xD1B54A32D192ED03)
 
 
@@ -29,7 +31,7 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 def weighted_items(row: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, item, count) of each distinct item of each row."""
-    order = np.lexsort((item, row))
+    order = np.argsort(item + row.astype(np.uint64) * STEP)
     row, item = row[order], item[order]
     first = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (item[1:] != item[:-1])]))
     return row[first], item[first], np.diff(np.concatenate([first, [len(row)]]))
@@ -57,7 +59,7 @@ def signatures(rows: int, row: np.ndarray, item: np.ndarray, weight: np.ndarray,
     width = np.where(level > 0, low, 1.0)
     row, limit = row[source], weight[source].astype(np.float64)
     state = mix(item[source] + level.astype(np.uint64) * STEP)
-    time = np.zeros(len(row))
+    time, latest, drawn = np.zeros(len(row)), np.full(rows, np.inf), 0
     while len(row):
         state = mix(state + STEP)
         time = time - np.log(_unit(state)) / width
@@ -65,14 +67,17 @@ def signatures(rows: int, row: np.ndarray, item: np.ndarray, weight: np.ndarray,
         inside = low + _unit(mix(draw)) * width < limit
         at = row * parts + (draw % np.uint64(parts)).astype(np.int64)
         np.minimum.at(best, at[inside], time[inside])
-        live = time < best.reshape(rows, parts).max(1)[row]
+        drawn += 1
+        if drawn <= 8 or drawn % 8 == 0:
+            latest = best.reshape(rows, parts).max(1)
+        live = time < latest[row]
         row, limit, state, time, low, width = (x[live] for x in (row, limit, state, time, low, width))
     return best.reshape(rows, parts)
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        data, offsets = utf8(batch.column("text"))
+        data, offsets = lowered(batch.column("text"))
         for first, last in row_slices(offsets):
             own = offsets[first:last + 1]
             row, _, _, word = words(data[own[0]:own[-1]], own - own[0])
@@ -90,11 +95,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             same = np.zeros(len(filled), np.uint64)
             for k in range(BANDS):
                 same = mix(same * STEP + key[:, k])
-            short = value.astype(np.uint16)
+            short = pa.py_buffer(value.astype(np.uint16))
+            edge = pa.py_buffer(np.arange(0, 2 * value.size + 1, 2 * PARTS, dtype=np.int32))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(first, last - first).take(pa.array(filled)), pa.array(same.view(np.int64)),
                  pa.ListArray.from_arrays(pa.array(np.arange(0, key.size + 1, BANDS, dtype=np.int32)), pa.array(key.reshape(-1).view(np.int64))),
-                 pa.array([x.tobytes() for x in short], pa.binary())],
+                 pa.Array.from_buffers(pa.binary(), len(filled), [None, edge, short])],
                 ["doc_id", "same", "bands", "signature"])
 
 
@@ -130,12 +136,13 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc = table.column("doc_id").to_numpy()
         left, right = [], []
         for rows, s in _groups(table):
-            ids, n = doc[rows], len(s)
+            order = np.argsort(doc[rows], kind="stable")
+            ids, s, n = doc[rows][order], s[order], len(s)
             best, near, out = np.full(n, -1.0), np.zeros(n, np.int64), np.ones(n, bool)
-            at = int(ids.argmin())
+            at = 0
             for _ in range(n - 1):
                 out[at] = False
-                agrees = _agreement(s, s[at])
+                agrees = np.minimum(_agreement(s, s[at]), SURE)
                 closer = out & (agrees > best)
                 best[closer], near[closer] = agrees[closer], at
                 at = int(np.where(out, best, -2.0).argmax())
@@ -173,19 +180,17 @@ def candidate_links(signed: DataFrame) -> DataFrame:
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        data, offsets = utf8(batch.column("text"))
+        data, offsets = lowered(batch.column("text"))
         for first, last in row_slices(offsets):
             own = offsets[first:last + 1]
             row, _, _, word = words(data[own[0]:own[-1]], own - own[0])
             row, item = shingles(row, word, SHINGLE_WORDS)
+            cuts = np.searchsorted(row, np.arange(last - first + 1))
             item = item.astype(np.uint32)
-            order = np.lexsort((item, row))
-            cuts = np.searchsorted(row[order], np.arange(last - first + 1))
-            item = item[order]
-            part = batch.slice(first, last - first)
             yield pa.RecordBatch.from_arrays(
-                [part.column("links"), pa.array([item[s:e].tobytes() for s, e in zip(cuts[:-1], cuts[1:])], pa.binary())],
-                ["links", "items"])
+                [batch.column("doc_id").slice(first, last - first),
+                 pa.array([np.sort(item[s:e]).tobytes() for s, e in zip(cuts[:-1], cuts[1:])], pa.binary())],
+                ["doc_id", "items"])
 
 
 def multiset_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -201,8 +206,8 @@ def multiset_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keep = [len(x) == 2 and multiset_similarity(*(np.frombuffer(y, np.uint32) for y in x)) >= SIMILARITY
-                for x in batch.column("items").to_pylist()]
+        keep = [multiset_similarity(np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32)) >= SIMILARITY
+                for a, b in zip(batch.column("items_a"), batch.column("items_b"))]
         yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
 
@@ -214,7 +219,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     compared once.  The signature bands find a pair of similarity 0.8 with
     probability 0.998, and every pair found is checked on its exact shingles.
 
-    Texts are compared by their words, without punctuation; case counts.  A text
+    Texts are compared by their words, without punctuation or case.  A text
     of one to four words is one shingle.  NULL, empty and wordless texts are
     classes of their own, as is a NULL ``doc_id``.  Repeated ids count as one
     document.  An empty table gives an empty result; other columns play no part.
@@ -229,12 +234,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     heads = (signed.join(alike, "same").filter(F.col("doc_id") == F.col("head")).dropDuplicates(["doc_id"])
              .select("doc_id", "bands", "signature"))
     links = cut_lineage(candidate_links(heads))
-    ends = (links.select(F.explode(F.array("a", "b")).alias("doc_id"), F.struct("a", "b").alias("link"))
-            .groupBy("doc_id").agg(F.collect_list("link").alias("links")))
-    sure = (texts.dropDuplicates(["doc_id"]) if False else texts).join(ends, "doc_id")
-    sure = (sure.select("text", "links").mapInArrow(_shingle_sets, "links array<struct<a:bigint,b:bigint>>, items binary")
-            .select(F.explode("links").alias("link"), "items").groupBy("link.a", "link.b")
-            .agg(F.collect_list("items").alias("items"))
+    ends = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    items = cut_lineage(texts.join(ends, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, items binary"))
+    items = items.dropDuplicates(["doc_id"])
+    sure = (links.join(items.select(F.col("doc_id").alias("a"), F.col("items").alias("items_a")), "a")
+            .join(items.select(F.col("doc_id").alias("b"), F.col("items").alias("items_b")), "b")
             .mapInArrow(_verified, "a long, b long"))
     joined = connected_components(sure.select(F.col("a").alias("product_asin"), F.col("b").alias("similar_asin")))
     label = (signed.select("doc_id", "same").join(alike, "same")

@@ -49,6 +49,16 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def lowered(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`utf8`, in lower case; every code point stays one code point."""
+    return utf8(pc.utf8_lower(column.cast(pa.large_string())))
+
+
+def code_points(data: np.ndarray) -> np.ndarray:
+    """For each byte offset, how many code points begin before it."""
+    return np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+
+
 def row_slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of whole rows of at most ``limit`` bytes each; a longer row stands alone."""
     first = 0

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,89 +9,123 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-MIN_WORDS = 8
-
+from catalogspark.llm.texts import PrefixHash, code_points, lowered, mix, row_slices, words
 
-def unit_pattern(min_words: int) -> re.Pattern:
-    """Units of a text: whole sentences until they hold ``min_words`` words, or what is left of the line."""
-    return re.compile(r"(?:[^\s]+[^\S\n]+){%d,}?[^\s]*[.!?](?=\s|$)|[^\n]+" % (min_words - 1))
+MIN_WORDS = 8
+OTHER = np.uint64(0xA0761D6478BD642F)
 
 
-def units(text: str, pattern: re.Pattern, min_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """(start, end, digest) of every unit with enough words; case and white space do not count."""
-    for found in pattern.finditer(text):
-        parts = found.group().lower().split()
-        if len(parts) >= min_words:
-            yield found.start(), found.end(), hashlib.blake2b(" ".join(parts).encode(), digest_size=16).digest()
+def _between(marks: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether any marked byte lies in each range."""
+    upto = np.concatenate([[0], np.cumsum(marks)])
+    return upto[end] > upto[start]
 
 
-def _digests(min_words: int):
-    pattern = unit_pattern(min_words)
+def sentence_units(data: np.ndarray, offsets: np.ndarray, min_words: int) -> dict[str, np.ndarray]:
+    """Every sentence or line with enough words around it: its row, byte range and 128-bit digest.
 
+    A sentence of fewer than ``min_words`` words is digested together with the
+    ones before it, so a copied passage matches wherever it was inserted.
+    """
+    row, start, end, word = words(data, offsets)
+    empty = {k: np.zeros(0, t) for k, t in (("row", np.int64), ("start", np.int64), ("end", np.int64), ("high", np.uint64), ("low", np.uint64))}
+    if not len(row):
+        return empty
+    space = (data == 32) | ((data >= 9) & (data <= 13))
+    stop = np.isin(data, np.frombuffer(b".!?", np.uint8))
+    stop[:-1] &= space[1:]
+    stop |= data == 10
+    breaks = np.flatnonzero((row[1:] != row[:-1]) | _between(stop, end[:-1], start[1:])) + 1
+    first, last = np.concatenate([[0], breaks]), np.concatenate([breaks, [len(row)]])
+    context = np.searchsorted(first, last - min_words, "right") - 1
+    long_enough = (last >= min_words) & (context >= 0)
+    long_enough &= row[first[np.maximum(context, 0)]] == row[first]
+    first, last, context = first[long_enough], last[long_enough], np.concatenate([[0], breaks])[context[long_enough]]
+    spaces = np.concatenate([[-1], np.flatnonzero(space), [len(data)]])
+    begin = spaces[np.searchsorted(spaces, start[first], "left") - 1] + 1
+    finish = spaces[np.searchsorted(spaces, end[last - 1], "left")]
+    return {"row": row[first], "start": np.maximum(begin, offsets[row[first]]), "end": np.minimum(finish, offsets[row[first] + 1]),
+            "high": mix(PrefixHash(word).of(context, last)), "low": mix(PrefixHash(mix(word ^ OTHER)).of(context, last))}
+
+
+def _units(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
-                row, start, end, digest = [], [], [], []
-                for i, text in enumerate(part.column("text")):
-                    for s, e, d in units(text.as_py() or "", pattern, min_words):
-                        row.append(i), start.append(s), end.append(e), digest.append(d)
-                ids = part.select(["doc_id", "version"]).take(pa.array(row, pa.int64()))
+            data, offsets = lowered(batch.column("text"))
+            for first, last in row_slices(offsets):
+                own = offsets[first:last + 1]
+                part = data[own[0]:own[-1]]
+                unit = sentence_units(part, own - own[0], min_words)
+                order = np.lexsort((unit["start"], unit["low"], unit["high"], unit["row"]))
+                again = np.zeros(len(order), bool)
+                same = np.ones(max(0, len(order) - 1), bool)
+                for k in ("row", "high", "low"):
+                    same &= unit[k][order][1:] == unit[k][order][:-1]
+                again[order[1:]] = same
+                point = code_points(part)
+                row = unit["row"]
+                zero = point[(own - own[0])[row]]
+                ids = batch.slice(first, last - first).select(["place", "version"]).take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
-                    [*ids.columns, pa.array(start, pa.int64()), pa.array(end, pa.int64()), pa.array(digest, pa.binary())],
-                    ["doc_id", "version", "start", "end", "digest"])
+                    [*ids.columns, pa.array((point[unit["start"]] - zero).astype(np.int32)), pa.array((point[unit["end"]] - zero).astype(np.int32)),
+                     pa.array(again), pa.array(unit["high"].view(np.int64)), pa.array(unit["low"].view(np.int64))],
+                    ["place", "version", "start", "end", "again", "high", "low"])
     return run
 
 
-@F.pandas_udf("string")
-def _without(text: pd.Series, spans: pd.Series) -> pd.Series:
-    def cut(whole, gone):
-        if whole is None or gone is None or not len(gone):
-            return whole
-        kept, at = [], 0
-        for span in sorted(gone, key=lambda s: s["start"]):
-            kept.append(whole[at:span["start"]])
-            at = span["end"]
-            if at < len(whole) and whole[at].isspace() and (not kept[-1] or kept[-1][-1].isspace()):
-                at += 1
-        return "".join([*kept, whole[at:]])
-    return pd.Series([cut(*x) for x in zip(text, spans)], dtype=object)
+def without_spans(text: str | None, spans: list | None) -> str | None:
+    """``text`` without the given spans, and without the white space that would be doubled by a cut."""
+    if text is None or spans is None or not len(spans):
+        return text
+    kept, at = [], 0
+    for span in sorted(spans, key=lambda s: s["start"]):
+        kept.append(text[at:span["start"]])
+        at = span["end"]
+        before = next((k[-1] for k in reversed(kept) if k), "\n")
+        if at < len(text) and text[at].isspace() and before.isspace():
+            at += 1
+    return "".join([*kept, text[at:]])
+
+
+@F.pandas_udf(StringType())
+def _cut(text: pd.Series, spans: pd.Series) -> pd.Series:
+    return pd.Series([without_spans(*x) for x in zip(text, spans)], dtype=object)
 
 
 def remove_repeated_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Keep each line or sentence once in the whole corpus and cut every later occurrence.
+    """Keep each line or sentence once in the whole corpus and cut every other occurrence.
 
-    A unit is a sentence of at least ``min_words`` words; shorter sentences join
-    the next one of their line, and a line without sentence ends is one unit.
-    Units are compared by a 128-bit digest of their words, without regard to case
-    and white space.  The occurrence that comes first by (``doc_id``, offset)
-    stays.  Remains of a line with fewer than ``min_words`` words always stay.
+    A unit is a sentence, or a line without sentence ends.  Units are compared by
+    a 128-bit digest of their words, without regard to case, punctuation and white
+    space; a unit of fewer than ``min_words`` words only counts together with the
+    sentences before it.  The occurrence in the document with the smallest
+    ``doc_id`` stays, and within a document the first.
 
     Digests are counted before anything is joined, and only repeated ones are
     joined back, so a unit that many documents share costs one row for each task
     in the count and a join that Spark can split.
 
     NULL and empty texts pass unchanged, with no spans; a NULL ``doc_id`` comes
-    first.  Rows with the same ``doc_id`` and text count as one document and get
-    the same result.  Other columns pass through, whatever their names.
+    first.  Rows that share a ``doc_id`` count as one document: none of them loses
+    a unit to another.  Other columns pass through, whatever their names.
 
-    :param docs: ``doc_id``, ``text`` and any others.
+    :param docs: ``doc_id`` (integer), ``text`` and any others.
     :return: the columns of ``docs`` with ``text`` cut, and ``removed_spans``: start and end
         of each cut unit, in code points of the original text.
     """
-    keyed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", F.xxhash64("text").alias("version"))
-    found = keyed.select("doc_id", "version", "text").mapInArrow(
-        _digests(min_words),
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, version long, start long, end long, digest binary")
-    place = F.struct("doc_id", "version", "start")
-    first = (found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .filter(~F.col("first").eqNullSafe(F.col("last"))).select("digest", "first"))
-    gone = (found.join(first, "digest").filter(~place.eqNullSafe(F.col("first")))
-            .groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    joined = keyed.alias("k").join(
-        gone.alias("g"), F.col("k.doc_id").eqNullSafe(F.col("g.doc_id")) & (F.col("k.version") == F.col("g.version")), "left")
-    spans = F.coalesce(F.array_sort("g.spans"), F.array().cast("array<struct<start:bigint,end:bigint>>"))
-    return (joined.select("k.row", _without("k.text", spans).alias("cut"), spans.alias("spans"))
-            .select(*[F.col("cut").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns
-                      if c != "removed_spans"], F.col("spans").alias("removed_spans")))
+    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), place.alias("place"),
+                        F.xxhash64("text").alias("version"))
+    found = keyed.select("place", "version", F.col("row.text").alias("text")).mapInArrow(
+        _units(min_words), "place long, version long, start int, end int, again boolean, high long, low long")
+    first = (found.groupBy("high", "low").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+             .filter("n > 1").drop("n"))
+    gone = (found.join(first, ["high", "low"]).filter("again or place != first")
+            .groupBy("place", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    spans = F.coalesce(F.array_sort("spans"), F.array().cast("array<struct<start:int,end:int>>"))
+    cut = (keyed.join(gone, ["place", "version"], "left").withColumn("spans", spans)
+           .withColumn("cut", _cut("row.text", "spans")))
+    return cut.select(*[F.col("cut").alias(c) if c == "text" else F.col("row")[c].alias(c)
+                        for c in docs.columns if c != "removed_spans"], F.col("spans").alias("removed_spans"))
