@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 _tables: dict[str, np.ndarray] = {}
 
 WORD_BYTES = np.zeros(256, bool)

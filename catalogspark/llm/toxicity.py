@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -14,8 +15,8 @@ from catalogspark.llm.recurrent import CHAR_DIMS, WORD_DIMS, WindowNet, sigmoid
 from catalogspark.llm.texts import lowered, mix, row_slices, words
 
 WINDOW, STRIDE = 32, 16
-SAMPLE_TOXIC, SAMPLE_CLEAN = 1500, 3000
-SAMPLE_CHARS = 20_000
+SAMPLE_TOXIC, SAMPLE_CLEAN = 1000, 2000
+SAMPLE_CHARS = 10_000
 EPOCHS, RATE = 6, 0.01
 POOL = 12
 MIN_DOCS, DEVIATIONS = 4, 4.0
@@ -128,19 +129,32 @@ def train_model(texts: list[str], toxic: np.ndarray, seed: int = 7) -> ToxicityM
             part = chosen[first:first + batch]
             model.net.train(*model.windows(corpus, known, part), toxic[corpus.window_row[part]], RATE * 0.7 ** epoch)
         value = model.logits(corpus)
+    model.net.moments.clear()
     return model
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, allowed: Column) -> tuple[list[str], np.ndarray]:
-    """At most 1500 toxic and 3000 clean labelled texts, chosen by a hash of their id."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, allowed: Column) -> DataFrame:
+    """At most 1000 toxic and 2000 clean labelled texts, chosen by a hash of their id."""
     known = (labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
              .filter(allowed))
     chosen = [known.filter(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
               for t, n in ((1, SAMPLE_TOXIC), (0, SAMPLE_CLEAN))]
-    ids = chosen[0].unionByName(chosen[1])
-    rows = (docs.filter(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text").join(F.broadcast(ids), "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_TOXIC + SAMPLE_CLEAN).collect())
-    return [r["text"] for r in rows], np.array([float(r["toxic"] == 1) for r in rows])
+    return (docs.filter(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text")
+            .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+            .orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_TOXIC + SAMPLE_CLEAN).select("text", "toxic"))
+
+
+def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sample = [x for batch in batches for x in zip(*(batch.column(k).to_pylist() for k in ("text", "toxic")))]
+    toxic = np.array([float(x[1] == 1) for x in sample])
+    if 0 < toxic.sum() < len(toxic):
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(train_model([x[0] for x in sample], toxic))])], ["model"])
+
+
+def fit_model(sample: DataFrame) -> ToxicityModel | None:
+    """Train in one task on the whole sample, which is bounded; None if it lacks toxic or clean texts."""
+    model = sample.coalesce(1).mapInArrow(_train, "model binary").first()
+    return pickle.loads(model[0]) if model else None
 
 
 def _scorer(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -162,8 +176,8 @@ def _scorer(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
 def score_toxicity(docs: DataFrame, texts: DataFrame, labels: DataFrame, allowed: Column) -> DataFrame:
     """Score every whole text between 0 and 1; from 0.5 on it is more likely toxic than not.
 
-    The network is trained on the driver, on a sample of labelled texts of up to
-    20,000 characters: at most 1500 toxic and 3000 clean ones.  It then goes to
+    The network is trained in one task, on a sample of labelled texts of up to
+    10,000 characters: at most 1000 toxic and 2000 clean ones.  It then goes to
     the tasks, which read every text once.  Windows of 32 words overlap by half,
     and a text scores as high as its worst window.
 
@@ -178,7 +192,7 @@ def score_toxicity(docs: DataFrame, texts: DataFrame, labels: DataFrame, allowed
     :param allowed: which ``doc_id`` may be learnt from.
     :return: ``row`` (a struct of the columns of ``docs``) and ``score``.
     """
-    sample, toxic = labelled_sample(texts, labels, allowed)
-    shared = docs.sparkSession.sparkContext.broadcast(train_model(sample, toxic)) if 0 < toxic.sum() < len(toxic) else None
+    model = fit_model(labelled_sample(texts, labels, allowed))
+    shared = docs.sparkSession.sparkContext.broadcast(model) if model else None
     return (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
             .mapInArrow(_scorer(shared), f"row {docs.schema.simpleString()}, score double"))
