@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalogspark.llm.articles import extract_articles
+from catalogspark.llm.languages import predict_languages
 from catalogspark.llm.leaks import with_leaks
 from catalogspark.llm.mixing import mix_sources
 from catalogspark.llm.near_dedup import near_duplicate_classes
+from catalogspark.llm.neighbours import nearest_neighbours
 from catalogspark.llm.toxicity import score_toxicity
 from catalogspark.llm.unit_dedup import remove_repeated_units
 
@@ -52,3 +55,21 @@ def benchmark_leaks_job(spark: SparkSession, root: str) -> DataFrame:
     """Every document that holds a benchmark item, with the place and the number of edited words."""
     found = with_leaks(spark, read(spark, root, "documents").select("doc_id", "text"), read(spark, root, "benchmark"))
     return found.select("row.doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def nearest_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest others of every twentieth vector."""
+    return nearest_neighbours(read(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, 20).select("query_id", "rank", "vec_id", "score")
+
+
+def article_text_job(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_articles(read(spark, root, "pages").select("page_id", "url", "html")).select(
+        "row.page_id", "row.url", F.col("article").alias("text"), F.length("article").cast("long").alias("n_chars"))
+
+
+def language_job(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learnt from four fifths of the labelled ones."""
+    docs = read(spark, root, "documents")
+    found = predict_languages(docs.select("doc_id", "text"), docs.select("doc_id", "text", "lang"), ~held_out())
+    return found.select("row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "lang_pred", "score")
