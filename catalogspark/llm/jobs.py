@@ -11,6 +11,7 @@ from catalogspark.llm.leaks import with_leaks
 from catalogspark.llm.mixing import mix_sources
 from catalogspark.llm.near_dedup import near_duplicate_classes
 from catalogspark.llm.neighbours import nearest_neighbours
+from catalogspark.llm.repeated_bytes import remove_repeated_bytes
 from catalogspark.llm.toxicity import score_toxicity
 from catalogspark.llm.unit_dedup import remove_repeated_units
 
@@ -73,3 +74,10 @@ def language_job(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents")
     found = predict_languages(docs.select("doc_id", "text"), docs.select("doc_id", "text", "lang"), ~held_out())
     return found.select("row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def repeated_bytes_job(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of each document without strings of 400 bytes that stand elsewhere too."""
+    cut = remove_repeated_bytes(read(spark, root, "documents").select("doc_id", "text"))
+    return cut.select("row.doc_id", F.col("size").alias("n_bytes"), (F.col("size") - F.length("kept")).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
