@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalogspark.llm.texts import row_and
+
 BROADCAST_HOSTS = 200_000
 SHARE = 0.85
 
@@ -174,4 +176,4 @@ def extract_articles(pages: DataFrame) -> DataFrame:
              .groupBy("host").agg(F.max(F.struct("votes", "path")).alias("best")).select("host", F.col("best.path").alias("path"))).persist()
     agreed = F.broadcast(votes) if votes.count() <= BROADCAST_HOSTS else votes
     return hosted.join(agreed, "host", "left").select("row", "html", "path").mapInArrow(
-        _texts, f"row {pages.select(*kept).schema.simpleString()}, article string")
+        _texts, row_and(pages.select(*kept).schema, "article string"))

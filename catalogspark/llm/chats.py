@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalogspark.llm.texts import row_and
+
 OPEN, BREAK, CLOSE = "<|im_start|>", "\n", "<|im_end|>\n"
 LEARNT = "assistant"
 #: Other names of the roles.
@@ -132,8 +134,8 @@ def format_chats(records: DataFrame) -> DataFrame:
     """
     kept = [F.col(f"`{c}`") for c in records.columns if c != "record"]
     return (records.select(F.struct(*kept).alias("row"), "record").mapInArrow(
-        _formatted, f"row {records.select(*kept).schema.simpleString()}, layout string, place int, role string, formatted string, "
-                    "learn_start int, learn_end int"))
+        _formatted, row_and(records.select(*kept).schema, "layout string, place int, role string, formatted string, "
+                    "learn_start int, learn_end int")))
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogspark.llm.texts import WORD_BYTES, lowered, row_slices
+from catalogspark.llm.texts import WORD_BYTES, lowered, row_and, row_slices
 
 SAMPLE_TEXTS, SAMPLE_CHARS, SAMPLE_BYTES = 40, 4_000, 20_000
 LANE = 256
@@ -163,4 +163,4 @@ def predict_languages(docs: DataFrame, labelled: DataFrame, allowed: Column) ->
         samples.setdefault(row["lang"], []).append(row["text"])
     model = LanguageModel.of(samples) if samples else LanguageModel([], np.zeros(256, int), 1, np.zeros(0, np.int32), np.zeros(0, np.int32))
     return (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
-            .mapInArrow(_predict(docs.sparkSession.sparkContext.broadcast(model)), f"row {docs.schema.simpleString()}, lang_pred string, score double"))
+            .mapInArrow(_predict(docs.sparkSession.sparkContext.broadcast(model)), row_and(docs.schema, "lang_pred string, score double")))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogspark.llm.texts import lowered, mix, row_slices, words
+from catalogspark.llm.texts import lowered, mix, row_and, row_slices, words
 
 ROUNDS, STEPS, SAMPLED = 3, 10, 6
 MAX_EDITS = 0.2
@@ -180,6 +180,6 @@ def with_leaks(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFr
                       F.array().cast(LEAKS).alias("leaks"))
     for block in item_blocks(items):
         out = (out.mapInArrow(_search(spark.sparkContext.broadcast(block), "more"),
-                              f"row {docs.schema.simpleString()}, text string, leaks {LEAKS}, more {LEAKS}")
+                              row_and(docs.schema, f"text string, leaks {LEAKS}, more {LEAKS}"))
                .select("row", "text", F.concat("leaks", "more").alias("leaks")))
     return out.select("row", "leaks")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogspark.llm.texts import PrefixHash, mix, row_slices, utf8, whole_groups
+from catalogspark.llm.texts import PrefixHash, mix, row_and, row_slices, utf8, whole_groups
 from catalogspark.session import cut_lineage
 
 LENGTH, GRAM = 400, 200
@@ -260,7 +260,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     sizes = runs.groupBy("anchor").agg(F.count("*").cast("int").alias("group_size"))
     wanted = (runs.join(sizes, "anchor").select("doc.*", "anchor", "whole", "group_size").groupBy("place", "version")
               .agg(F.collect_list(F.struct("start", "starts", "shift", "anchor", "whole", "group_size")).alias("wanted")))
-    packed = keyed.mapInArrow(_packed, f"row {docs.select(*kept).schema.simpleString()}, place long, version long, size long, packed binary")
+    packed = keyed.mapInArrow(_packed, row_and(docs.select(*kept).schema, "place long, version long, size long, packed binary"))
     pieces = (packed.select("place", "version", "size", "packed").join(wanted, ["place", "version"])
               .select("packed", "size", "wanted").mapInArrow(
                   _pieces, "group long, anchor long, whole long, nth int, starts int, shift int, bytes binary"))
@@ -272,4 +272,4 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
               .select("place", "version", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
               .unionByName(settled).groupBy("place", "version").agg(F.collect_set(F.struct("low", "high")).alias("ranges")))
     return packed.join(ranges, ["place", "version"], "left").select("row", "size", "packed", "ranges").mapInArrow(
-        _kept, f"row {docs.select(*kept).schema.simpleString()}, size long, kept binary, removed array<struct<start:bigint,end:bigint>>")
+        _kept, row_and(docs.select(*kept).schema, "size long, kept binary, removed array<struct<start:bigint,end:bigint>>"))

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.types import StructField, StructType
 
 BASE = 0x9E3779B97F4A7C15
 SLICE_BYTES = 1 << 20
@@ -126,6 +127,11 @@ def shingles(row: np.ndarray, word: np.ndarray, size: int) -> tuple[np.ndarray,
     return row[at], mix(total)
 
 
+def row_and(row: StructType, others: str) -> StructType:
+    """The schema of a column ``row`` with fields of any names, followed by other columns."""
+    return StructType([StructField("row", row), *StructType.fromDDL(others)])
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Regroup sorted batches so that rows which agree in ``keys`` are never parted."""
     held: list[pa.RecordBatch] = []

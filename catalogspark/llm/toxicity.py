@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogspark.llm.recurrent import CHAR_DIMS, WORD_DIMS, WindowNet, sigmoid
-from catalogspark.llm.texts import lowered, mix, row_slices, words
+from catalogspark.llm.texts import lowered, mix, row_and, row_slices, words
 
 WINDOW, STRIDE = 32, 16
 SAMPLE_TOXIC, SAMPLE_CLEAN = 1000, 2000
@@ -195,4 +195,4 @@ def score_toxicity(docs: DataFrame, texts: DataFrame, labels: DataFrame, allowed
     model = fit_model(labelled_sample(texts, labels, allowed))
     shared = docs.sparkSession.sparkContext.broadcast(model) if model else None
     return (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
-            .mapInArrow(_scorer(shared), f"row {docs.schema.simpleString()}, score double"))
+            .mapInArrow(_scorer(shared), row_and(docs.schema, "score double")))
