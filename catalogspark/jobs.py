@@ -394,28 +394,25 @@ def stream_dump_files_load_job(spark: SparkSession, root: str) -> DataFrame:
 # ---- report runner and ad hoc SQL -------------------------------------------------------------
 
 def run_reports_job(spark: SparkSession, root: str) -> DataFrame:
-    """All seven reports over one cached copy of the tables, summarised as row counts."""
+    """The rows of all seven reports."""
     from catalogspark.plans import reports as P
     from catalogspark.sources.tables import read_tables
-    tables = P.shared_inputs(read_tables(spark, root))
+    tables = read_tables(spark, root)
     results = P.run_reports(tables, "all", asin=R.busiest_product(tables.reviews))
-    return P.report_summary(results)
+    return P.report_rows(results)
 
 
 GROUP_ACTIVITY_SQL = """
 SELECT p.product_group, count(*) AS reviews, count(DISTINCT r.id_client) AS clients,
-       avg(r.rating) AS avg_rating
+       avg(r.rating) AS avg_rating, count_if(r.rating >= :good) AS good_reviews
 FROM reviews r JOIN product p ON p.asin = r.product_asin
-WHERE r.date >= :since
 GROUP BY p.product_group
 """
 
 
 def adhoc_catalog_sql_job(spark: SparkSession, root: str) -> DataFrame:
-    """An analyst query over the registered tables, with its date bound passed as a parameter."""
-    import datetime
-
+    """An analyst query over the registered tables, with the lowest good rating passed as a parameter."""
     from catalogspark.plans import reports as P
     from catalogspark.sources.tables import read_tables
     return P.catalog_sql(spark, read_tables(spark, root), GROUP_ACTIVITY_SQL,
-                         {"since": datetime.date(2000, 1, 1)})
+                         {"good": 4})

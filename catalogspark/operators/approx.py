@@ -2,8 +2,8 @@
 
 Each job keeps per-task memory bounded and merges partial summaries through
 Spark's shuffle: HyperLogLog sketches for distinct counts, a quantile summary
-for percentiles, Misra-Gries counters for heavy hitters, and MinHash
-signatures with banding for set similarity.
+for percentiles and Misra-Gries counters for heavy hitters.  Similar reviewer
+sets are found exactly.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,78 +94,47 @@ def heavy_reviewers(reviews: DataFrame, share: float = 0.001) -> DataFrame:
     return exact.filter(F.col("reviews") >= floor)
 
 
-def _minhash_signatures(pairs: DataFrame, key: str, member: str, hashes: int) -> DataFrame:
-    """Per ``key``, the minimum of ``hashes`` seeded hashes over its members (a MinHash signature)."""
-    mins = [F.min(F.xxhash64(F.col(member), F.lit(i))).alias(f"h{i}") for i in range(hashes)]
-    return pairs.groupBy(key).agg(*mins).select(key, F.array(*[f"h{i}" for i in range(hashes)]).alias("sig"))
+def _rare_members(members: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
+    """The members by which similar sets must meet: each set's rarest ones.
 
-
-def _band_buckets(sigs: DataFrame, bands: int, rows_per_band: int, extra_rows: int,
-                  max_bucket: int) -> DataFrame:
-    """(asin, band, level, bucket) for every product and band, with oversized buckets split.
-
-    A bucket is first the hash of the band's signature rows.  A bucket holding
-    more than ``max_bucket`` products (one customer on many small reviewer sets
-    makes such buckets, and they grow with the data) is split by hashing one
-    more signature row into its key, up to ``extra_rows`` times.  Two products
-    stay together with probability equal to their Jaccard similarity, so true
-    pairs mostly stay and chance pairs part.  Buckets still oversized after the
-    last split agree on every row they were given and are kept whole.
+    Members stand in one order, rarest first.  Two sets of similarity ``threshold``
+    or more share one of their first n - ceil(threshold * n) + 1 members.  Members of
+    equal rarity stay together, so only counts per rarity are ordered, never a set.
     """
-    base = bands * rows_per_band
-    keyed = sigs.select("asin", "sig", F.lit(0).alias("level"), F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band)))).alias("band", "bucket"))
-    settled = []
-    for level in range(extra_rows + 1):
-        if level == extra_rows:
-            settled.append(keyed)
-            break
-        oversized = (keyed.groupBy("band", "bucket").agg(F.count("*").alias("n"))
-                     .filter(F.col("n") > max_bucket).select("band", "bucket"))
-        settled.append(keyed.join(oversized, ["band", "bucket"], "left_anti"))
-        hot = cut_lineage(keyed.join(oversized, ["band", "bucket"], "left_semi"))
-        if hot.limit(1).count() == 0:
-            break
-        keyed = hot.select("asin", "sig", F.lit(level + 1).alias("level"), "band",
-                           F.xxhash64("bucket", F.element_at("sig", base + level + 1)).alias("bucket"))
-    out = settled[0].select("asin", "band", "level", "bucket")
-    for part in settled[1:]:
-        out = out.unionByName(part.select("asin", "band", "level", "bucket"))
-    return out
-
-
-def similar_reviewer_sets(reviews: DataFrame, threshold: float = 0.5, min_clients: int = 20,
-                          bands: int = 64, rows_per_band: int = 4, max_bucket: int = 1000,
-                          extra_rows: int = 8) -> DataFrame:
+    spread = members.groupBy("id_client").agg(F.count("*").alias("products"))
+    rated = members.join(spread, "id_client")
+    upto = Window.partitionBy("asin").orderBy("products")
+    need = F.col("clients") - F.ceil(F.lit(threshold - 1e-9) * F.col("clients")) + 1
+    cutoff = (rated.groupBy("asin", "products").agg(F.count("*").alias("n"))
+              .withColumn("before", F.sum("n").over(upto) - F.col("n"))
+              .join(sizes, "asin").filter(F.col("before") < need)
+              .groupBy("asin", "clients").agg(F.max("products").alias("last")))
+    return (rated.join(cutoff, "asin").filter((F.col("products") <= F.col("last")) & (F.col("products") > 1))
+            .select("asin", "id_client", "clients"))
+
+
+def similar_reviewer_sets(reviews: DataFrame, threshold: float = 0.5, min_clients: int = 20) -> DataFrame:
     """Product pairs whose distinct-reviewer sets have Jaccard similarity >= ``threshold``.
 
-    Candidates come from MinHash banding: two products are compared only when
-    all signature rows of some band agree, which happens with probability
-    1 - (1 - J^r)^b (above 0.9998 for J >= 0.6 at the defaults).  Buckets with
-    more than ``max_bucket`` products are split further (see ``_band_buckets``),
-    so no band emits all pairs of a large group.  Candidates are then scored
-    exactly on their reviewer sets.
+    The result is exact.  Only products that share one of their rarest reviewers
+    are compared (see ``_rare_members``), and only if their sizes allow the
+    similarity, so a customer who reviewed every product does not pair them up.
     """
-    hashes = bands * rows_per_band + extra_rows
     members = reviews.select(F.col("product_asin").alias("asin"), "id_client").distinct()
+    sizes = members.groupBy("asin").agg(F.count("*").alias("clients")).filter(F.col("clients") >= min_clients)
+    members = cut_lineage(members.join(sizes.select("asin"), "asin", "left_semi"))
     sizes = members.groupBy("asin").agg(F.count("*").alias("clients"))
-    eligible = sizes.filter(F.col("clients") >= min_clients)
-    members = members.join(eligible.select("asin"), "asin", "left_semi")
-    sigs = cut_lineage(_minhash_signatures(members, "asin", "id_client", hashes))
-    keyed = _band_buckets(sigs, bands, rows_per_band, extra_rows, max_bucket)
-    a, b = keyed.alias("a"), keyed.alias("b")
-    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("band", "level", "bucket")]
-    candidates = (a.join(b, same[0] & same[1] & same[2] & (F.col("a.asin") < F.col("b.asin")))
-                  .select(F.col("a.asin").alias("asin_a"), F.col("b.asin").alias("asin_b")).distinct())
+    rare = cut_lineage(_rare_members(members, sizes, threshold))
+    a, b = rare.alias("a"), rare.alias("b")
+    fits = F.least("a.clients", "b.clients") >= F.lit(threshold - 1e-9) * F.greatest("a.clients", "b.clients")
+    candidates = (a.join(b, (F.col("a.id_client") == F.col("b.id_client")) & (F.col("a.asin") < F.col("b.asin")) & fits)
+                  .select(F.col("a.asin").alias("asin_a"), F.col("b.asin").alias("asin_b"),
+                          (F.col("a.clients") + F.col("b.clients")).alias("both")).distinct())
     shared = (candidates.join(members.withColumnRenamed("asin", "asin_a"), "asin_a")
               .join(members.withColumnRenamed("asin", "asin_b"), ["asin_b", "id_client"], "left_semi")
-              .groupBy("asin_a", "asin_b").agg(F.count("*").alias("shared")))
-    sa = eligible.select(F.col("asin").alias("asin_a"), F.col("clients").alias("ca"))
-    sb = eligible.select(F.col("asin").alias("asin_b"), F.col("clients").alias("cb"))
-    scored = (shared.join(sa, "asin_a").join(sb, "asin_b")
-              .withColumn("jaccard", F.col("shared") / (F.col("ca") + F.col("cb") - F.col("shared"))))
-    return scored.filter(F.col("jaccard") >= threshold).select("asin_a", "asin_b", "jaccard")
+              .groupBy("asin_a", "asin_b", "both").agg(F.count("*").alias("shared")))
+    return (shared.withColumn("jaccard", F.col("shared") / (F.col("both") - F.col("shared")))
+            .filter(F.col("jaccard") >= threshold).select("asin_a", "asin_b", "jaccard"))
 
 
 def sample_by_group(reviews: DataFrame, product: DataFrame, fraction: float = 0.01,

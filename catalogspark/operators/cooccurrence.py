@@ -79,10 +79,14 @@ def co_reviewed_pairs(reviews: DataFrame, k: int = 100, probe: int = 24) -> Data
 
 
 def similar_item_recommendations(reviews: DataFrame, similars: DataFrame, per_product: int = 5,
-                                 threshold: float = 0.2) -> DataFrame:
+                                 threshold: float = 0.4) -> DataFrame:
     """Per product, up to ``per_product`` items with the most similar reviewer sets that the
-    product's own similar list does not already name."""
-    pairs = similar_reviewer_sets(reviews, threshold=threshold, min_clients=5, bands=48, rows_per_band=3)
+    product's own similar list does not already name.
+
+    Items count as similar from a Jaccard similarity of ``threshold`` on, and all such items are found.
+    Fewer than five reviewers are too little evidence for an item to take part.
+    """
+    pairs = similar_reviewer_sets(reviews, threshold=threshold, min_clients=5)
     both = (pairs.select(F.col("asin_a").alias("product_asin"), F.col("asin_b").alias("recommended_asin"), "jaccard")
             .union(pairs.select(F.col("asin_b").alias("product_asin"), F.col("asin_a").alias("recommended_asin"),
                                 "jaccard")))

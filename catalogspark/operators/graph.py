@@ -98,39 +98,40 @@ def connected_components(similars: DataFrame) -> DataFrame:
             .select(F.col("node").alias("asin"), F.col("label").alias("component"), "size"))
 
 
-def pagerank(similars: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_rounds: int = 500) -> DataFrame:
-    """PageRank with uniform teleport; the rank of dangling nodes is spread over all nodes.
-
-    Power iteration until the largest change of any value, relative to it, is below ``tol``.
+def pagerank(similars: DataFrame, damping: float = 0.85, tol: float = 1e-11,
+             max_rounds: int = 1000) -> DataFrame:
+    """PageRank with uniform teleport; the rank of nodes without out-edges is spread over all nodes.
+
+    Spreading adds the same to every node, so it only scales the solution of
+    y(v) = 1 + damping * sum of y(u) / out(u), which is iterated and then divided
+    by its sum.  Only nodes with out-edges feed others; the rest get their value
+    once, at the end.  Several rounds run as one plan between checkpoints.
+    Raises if the values still change by more than ``tol`` after ``max_rounds``.
     """
     nodes, edges = similar_graph(similars)
-    nodes = cut_lineage(nodes)
-    n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col("node").alias("asin"), F.lit(0.0).alias("pagerank"))
     out = edges.groupBy("src").agg(F.count("*").alias("out"))
-    weighted = cut_lineage(edges.join(out, "src").select("src", "dst", (1.0 / F.col("out")).alias("w")))
-    degree = cut_lineage(nodes.join(out, nodes["node"] == out["src"], "left")
-                         .select("node", F.col("out").isNull().alias("dangling")))
-    ranks = cut_lineage(degree.select("node", "dangling", F.lit(1.0 / n).alias("rank")))
-    dangling_mass = ranks.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for round_no in range(1, max_rounds + 1):
-        incoming = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("flow")))
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = (ranks.join(incoming, ranks["node"] == incoming["dst"], "left")
-               .select("node", "dangling", F.col("rank").alias("old"),
-                       (F.lit(base) + damping * F.coalesce("flow", F.lit(0.0))).alias("rank")))
-        new = new.persist() if round_no % CHECKPOINT_EVERY else cut_lineage(new)
-        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
-                        F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dm")).first()
-        ranks.unpersist()
-        ranks = new.select("node", "dangling", "rank")
-        dangling_mass = stats["dm"]
-        if stats["delta"] < tol:
+    weighted = cut_lineage(edges.join(out, "src").select("src", "dst", (F.lit(damping) / F.col("out")).alias("w")))
+    values = cut_lineage(weighted.select(F.col("src").alias("node")).distinct().withColumn("value", F.lit(1.0)))
+    inner = cut_lineage(weighted.join(values.select(F.col("node").alias("dst")), "dst", "left_semi"))
+
+    def flow(links, values):
+        return links.join(values, links["src"] == values["node"]).select(F.col("dst").alias("node"), (F.col("value") * F.col("w")).alias("value"))
+
+    for _ in range(0, max_rounds, CHECKPOINT_EVERY):
+        for _ in range(CHECKPOINT_EVERY):
+            kept = values.select("node", F.lit(1.0).alias("value"), F.col("value").alias("old"))
+            fed = flow(inner, values).withColumn("old", F.lit(0.0))
+            values = kept.unionByName(fed).groupBy("node").agg(F.sum("value").alias("value"), F.sum("old").alias("old"))
+        values = cut_lineage(values)
+        change = values.agg(F.max(F.abs(F.col("value") - F.col("old")) / F.col("value"))).first()[0]
+        if change is None or change < tol:
             break
-    return ranks.select(F.col("node").alias("asin"), F.col("rank").alias("pagerank"))
+    else:
+        raise RuntimeError(f"PageRank still changes by {change} after {max_rounds} rounds")
+    whole = cut_lineage(nodes.withColumn("value", F.lit(1.0)).unionByName(flow(weighted, values.select("node", "value")))
+                        .groupBy("node").agg(F.sum("value").alias("value")))
+    total = whole.agg(F.sum("value")).first()[0]
+    return whole.select(F.col("node").alias("asin"), (F.col("value") / F.lit(total)).alias("pagerank"))
 
 
 def triangles(similars: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Run a chosen list of the seven reports over one shared, cached set of inputs."""
+"""Run a chosen list of the seven reports over one shared set of inputs."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalogspark.operators import reports as R
@@ -40,18 +40,16 @@ def run_reports(tables: CatalogTables, names="all", asin: str | None = None) ->
     return {name: builders[name]() for name in chosen}
 
 
-def report_summary(results: dict[str, DataFrame]) -> DataFrame:
-    """One row per report run: its name and result row count."""
-    parts = [df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("report"), "rows")
-             for name, df in results.items()]
+def report_rows(results: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all reports in one table: report, row number in the report's order, and the row as JSON."""
+    parts = []
+    for name, df in results.items():
+        rows = df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"), F.monotonically_increasing_id().alias("pos"))
+        # A report is a top list or has a row for each day, so ordering it in one task is bounded.
+        parts.append(rows.select(F.lit(name).alias("report"), F.row_number().over(Window.orderBy("pos")).alias("row_no"), "row"))
     return reduce(DataFrame.unionByName, parts)
 
 
-def shared_inputs(tables: CatalogTables) -> CatalogTables:
-    """Cache the tables once so that every report reads them from memory."""
-    return CatalogTables(**{name: df.cache() for name, df in tables.items()})
-
-
 def catalog_sql(spark: SparkSession, tables: CatalogTables, query: str, args: dict | None = None) -> DataFrame:
     """Run analyst SQL over the five tables registered under their own names.
 

@@ -6,24 +6,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_dump(spark: SparkSession, path: str, file_column: str = "file_name") -> DataFrame:
+def read_dump(spark: SparkSession, path: str, file_column: str = "file_path") -> DataFrame:
     """Scan dump text files into ``(file, line_no, text)`` rows, numbered 1.. in each file.
 
     Spark splits a plain file into blocks read in parallel (a gzip file is one
-    block).  Each line's position is its block's start and its order inside the
-    block; lines are counted per block, a running sum over the small table of
-    blocks gives each block's first line number, and a row number inside the
-    block completes it.  ``file_column`` is ``file_name`` or ``file_path``.
+    block).  Lines keep their order inside a block, so a line's number is its
+    position less the first one of its block, plus the lines of earlier blocks;
+    only the small table of blocks is ordered.  ``file_column`` is ``file_path``, or
+    ``file_name`` if no two folders hold files of the same name.
     """
     raw = spark.read.text(path).select(
         F.col(f"_metadata.{file_column}").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"),
         F.col("value").alias("text"))
-    counts = raw.groupBy("file", "block").agg(F.count("*").alias("n"))
+    blocks = raw.groupBy("file", "block").agg(F.count("*").alias("n"), F.min("pos").alias("first"))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("file", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
-    inside = Window.partitionBy("file", "block").orderBy("pos")
-    return (raw.withColumn("local", F.row_number().over(inside))
-            .join(offsets, ["file", "block"])
-            .select("file", (F.col("offset") + F.col("local")).cast("bigint").alias("line_no"), "text"))
+    offsets = blocks.select("file", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    return raw.join(offsets, ["file", "block"]).select(
+        "file", (F.col("offset") + F.col("pos") - F.col("first") + 1).cast("bigint").alias("line_no"), "text")

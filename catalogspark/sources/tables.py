@@ -13,7 +13,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one stored table; filters and projections reach the Parquet reader."""
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(current_path(spark, root, name))
 
 
 def read_tables(spark: SparkSession, root: str) -> CatalogTables:
@@ -60,26 +60,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _versions(spark: SparkSession, root: str, name: str) -> dict[int, bool]:
+    """The numbered folders of a table, and whether each was written completely."""
+    fs, pattern = _fs(spark, f"{table_path(root, name)}.v*")
+    found = {}
+    for status in fs.globStatus(pattern) or []:
+        folder = status.getPath()
+        done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+        found[int(folder.getName().rpartition(".v")[2])] = bool(fs.exists(done))
+    return found
+
+
+def current_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where a table's rows lie now: its newest complete version, or its plain folder if it has none."""
+    done = [number for number, complete in _versions(spark, root, name).items() if complete]
+    return f"{table_path(root, name)}.v{max(done):06d}" if done else table_path(root, name)
+
+
 def replace_table(df: DataFrame, root: str, name: str) -> None:
-    """Replace a stored table so that readers never see a partial one.
+    """Replace a stored table so that readers never see a partial one or none.
 
-    The new rows are written completely to a staging folder first (the old
-    table stays readable throughout, and ``df`` may read it); only then are the
-    folders swapped by rename.  The previous copy is kept beside the table as
-    ``<table>.retired-<tag>``: the job never deletes stored data, and the
-    operator can restore or remove it.
+    The rows go to a folder with the next number (``df`` may read the table
+    itself).  Spark marks it as complete in its last step, and from then on
+    ``read_table`` takes it.  A stop at any time before leaves the old table as it
+    is.  Earlier versions stay until the operator removes them.
     """
-    import uuid
-    spark = df.sparkSession
-    target = table_path(root, name)
-    tag = uuid.uuid4().hex
-    staging, retired = f"{target}.staging-{tag}", f"{target}.retired-{tag}"
-    conform(df, name).write.mode("errorifexists").parquet(staging)
-    fs, target_path = _fs(spark, target)
-    jvm = spark.sparkContext._jvm
-    if fs.exists(target_path):
-        fs.rename(target_path, jvm.org.apache.hadoop.fs.Path(retired))
-    fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target_path)
+    number = max(_versions(df.sparkSession, root, name), default=0) + 1
+    conform(df, name).write.mode("errorifexists").parquet(f"{table_path(root, name)}.v{number:06d}")
+
+
+def append_table(df: DataFrame, root: str, name: str) -> None:
+    """Add rows to a stored table; they appear together when the write is committed."""
+    conform(df, name).write.mode("append").parquet(current_path(df.sparkSession, root, name))
 
 
 def row_counts(spark: SparkSession, root: str, names=TABLE_NAMES) -> DataFrame:

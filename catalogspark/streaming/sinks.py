@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from catalogspark.session import cut_lineage
-from catalogspark.sources.tables import _fs, path_exists
+from catalogspark.sources.tables import _fs
 
-UPSERT_BUCKETS = 16
+WHOLE_EVERY = 20
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -29,39 +28,36 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     return reader.parquet(stream_path(spark, path))
 
 
-def _same_key(keys, left: str, right: str):
-    cond = None
-    for k in keys:
-        c = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
-        cond = c if cond is None else cond & c
-    return cond
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    """Rows from the last whole copy on."""
+    rows = spark.read.parquet(path)
+    whole = rows.filter("whole = 1").agg(F.max("batch")).first()[0]
+    return rows if whole is None else rows.filter(F.col("batch") >= whole)
 
 
-def upsert(batch: DataFrame, path: str, keys: list[str], buckets: int = UPSERT_BUCKETS) -> None:
-    """Insert or replace ``batch`` rows in the table at ``path``, matching rows on ``keys``
-    (NULL equal to NULL).
+def _latest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("key").agg(F.max_by("row", "batch").alias("row"))
 
-    The table is partitioned by a hash bucket of the key; only the buckets the
-    batch touches are read, merged and overwritten, so a micro-batch costs the
-    size of its buckets, not of the whole table.  Rows carry complete values, so
-    replaying a batch after a restart writes the same result again.
+
+def upsert(batch: DataFrame, batch_id: int, path: str, keys: list[str]) -> None:
+    """Insert or replace rows by key (NULL equal to NULL): a micro-batch writes only its own rows.
+
+    Each batch has a folder of its own, and readers take the latest row of a key.
+    Every ``WHOLE_EVERY`` batches the folder holds all keys, so that readers can
+    pass over what came before.  Rows carry complete values, and a batch that is
+    replayed after a restart replaces its own folder.
     """
-    spark = batch.sparkSession
-    fresh = batch.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-    merged = fresh
-    if path_exists(spark, path):
-        touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
-        current = spark.read.parquet(path).filter(F.col("bucket").isin(touched))
-        kept = current.alias("c").join(fresh.select(*keys).alias("f"), _same_key(keys, "c", "f"), "left_anti")
-        merged = kept.unionByName(fresh)
-    # Detach from the table's files before overwriting the buckets they belong to.
-    merged = cut_lineage(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+    fresh = batch.select(F.struct(*keys).alias("key"), F.struct("*").alias("row"))
+    whole = int(batch_id % WHOLE_EVERY == WHOLE_EVERY - 1)
+    if whole:
+        earlier = _stored(batch.sparkSession, path).filter(F.col("batch") < batch_id).select("key", "row", "batch")
+        fresh = _latest(earlier.unionByName(fresh.withColumn("batch", F.lit(batch_id))))
+    fresh.write.mode("overwrite").parquet(f"{path}/whole={whole}/batch={batch_id}")
 
 
 def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("bucket")
+    """The latest row of each key."""
+    return _latest(_stored(spark, path)).select("row.*")
 
 
 def run_available(writer, checkpoint: str):

@@ -1,4 +1,5 @@
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,20 +119,36 @@ def _made_up_members(spark):
     return spark.createDataFrame(rows, "product_asin string, id_client string")
 
 
-def test_oversized_buckets_are_split(spark):
-    members = _made_up_members(spark).select(F.col("product_asin").alias("asin"), "id_client").distinct()
-    sigs = X._minhash_signatures(members, "asin", "id_client", 3 * 1 + 6)
-    keyed = X._band_buckets(sigs, bands=3, rows_per_band=1, extra_rows=6, max_bucket=4)
-    sizes = keyed.groupBy("band", "level", "bucket").agg(F.count("*").alias("n"),
-                                                         F.collect_set("asin").alias("asins")).collect()
-    assert keyed.count() == 60 * 3
-    for r in sizes:
-        assert r.n <= 4 or r.level == 6 or set(r.asins) == {"P0", "P1"}
+def test_similar_sets_match_brute_force(spark):
+    # Made-up reviews: H reviewed every product, and many sets differ by a few customers.
+    rng = random.Random(4)
+    sets = {}
+    for p in range(80):
+        near = set(sets[f"P{rng.randrange(p)}"]) if p and rng.random() < 0.6 else set()
+        own = {c for c in near if rng.random() < 0.9} | {f"C{rng.randrange(400)}" for _ in range(rng.randint(0, 9))}
+        sets[f"P{p}"] = own | {"H"}
+    want = {}
+    for a in sets:
+        for b in sets:
+            similarity = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+            if a < b and min(len(sets[a]), len(sets[b])) >= 5 and similarity >= 0.4:
+                want[a, b] = similarity
+    reviews = spark.createDataFrame([(p, c) for p, own in sets.items() for c in own], "product_asin string, id_client string")
+    got = {(r.asin_a, r.asin_b): r.jaccard for r in X.similar_reviewer_sets(reviews, threshold=0.4, min_clients=5).collect()}
+    assert got == want and len(want) > 20
+    named = spark.createDataFrame([(a, b) for a, b in want][:3], "product_asin string, similar_asin string")
+    advice = C.similar_item_recommendations(reviews, named, per_product=2).collect()
+    for r in advice:
+        pair = tuple(sorted((r.product_asin, r.recommended_asin)))
+        assert r.jaccard == want[pair]
+        better = [b for b in sets if b != r.product_asin and want.get(tuple(sorted((r.product_asin, b))), 0) > r.jaccard
+                  and (r.product_asin, b) not in list(want)[:3]]
+        assert len(better) < r["rank"]
+    assert {r.product_asin for r in advice} >= {b for _, b in want}
 
 
 def test_similar_sets_with_hot_customer_match_brute_force(spark):
     reviews = _made_up_members(spark)
     got = {(r.asin_a, r.asin_b): r.jaccard
-           for r in X.similar_reviewer_sets(reviews, threshold=0.5, min_clients=5, bands=16, rows_per_band=2,
-                                            max_bucket=4).collect()}
+           for r in X.similar_reviewer_sets(reviews, threshold=0.5, min_clients=5).collect()}
     assert got == {("P0", "P1"): 1.0}

@@ -6,8 +6,9 @@ import pytest
 
 from catalogspark.operators import dump as D
 from catalogspark.plans import load as L
+from catalogspark.schema import SCHEMAS
 from catalogspark.sources.dump_text import read_dump
-from catalogspark.sources.tables import path_exists, read_table, read_tables
+from catalogspark.sources.tables import path_exists, read_table, read_tables, replace_table, write_table
 from conftest import data_dir, rows_of
 from test_dump import MINI, mini_lines
 
@@ -103,7 +104,10 @@ ASIN: B000000003
     deleted = sorted(tuple(r)[:4] for r in L.catalog_deletions(lines, read_table(spark, root, "product")).collect())
     assert deleted == sorted(r for r in stored if r[0] not in named) and deleted
     appended = counts(L.append_dump(spark, lines, root))
-    assert appended["product"] == 9 and appended["reviews"] == 11
+    assert appended["product"] == 7 and appended["reviews"] == 11
+    refused = {r.asin for r in spark.read.parquet(f"{root}/dump_rejects.parquet").filter("reason = 'stored_asin'").collect()}
+    assert refused == {"B000000002", "B000000003"}
+    assert counts(L.append_dump(spark, lines, root)) == appended
     ids = [r.id for r in read_table(spark, root, "reviews").orderBy("id").collect()]
     assert ids == list(range(1, 12))
     first = sorted(tuple(r) for r in L.upsert_products(spark, lines, root).collect())
@@ -112,3 +116,41 @@ ASIN: B000000003
     assert ("B000000002", "Hills Again", "Book", 60) in first
     assert sum(1 for r in first if r[0] == "B000000002") == 1
     assert len(read_tables(spark, root).product.collect()) == len(first)
+
+
+def test_replacing_a_table_stopped_at_each_step(spark, tmp_path):
+    root = str(tmp_path)
+    old = spark.createDataFrame([("A", "old", None, 1)], SCHEMAS["product"])
+    new = spark.createDataFrame([("A", "new", None, 1)], SCHEMAS["product"])
+    titles = lambda: [r.title for r in read_table(spark, root, "product").collect()]
+    write_table(old, root, "product")
+    assert titles() == ["old"]
+    (tmp_path / "product.parquet.v000001").mkdir()  # stopped before any file
+    assert titles() == ["old"]
+    half = tmp_path / "product.parquet.v000002"
+    new.write.parquet(str(half))
+    (half / "_SUCCESS").unlink()  # stopped before the commit
+    assert titles() == ["old"]
+    replace_table(new, root, "product")
+    assert titles() == ["new"]
+    replace_table(read_table(spark, root, "product").union(old), root, "product")
+    assert sorted(titles()) == ["new", "old"]
+
+
+def test_loose_load_stores_the_constraint_report(spark, tmp_path):
+    out = str(tmp_path / "catalog")
+    L.load_dump(spark, mini_lines(spark, MINI.replace("ASIN: B000000003", "ASIN: B000000002")), out, strict=False)
+    report = spark.read.parquet(f"{out}/constraint_report.parquet").filter("violations > 0").collect()
+    assert "product" in {r.table_name for r in report}
+
+
+def test_files_of_equal_name_in_two_folders(spark, tmp_path):
+    for k in (1, 2):
+        _render([f"{k}-{i}" for i in range(400)], str(tmp_path / str(k)), "m.txt")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        got = read_dump(spark, str(tmp_path / "*")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len({r.file for r in got}) == 2 and len(got) == 800
+    assert all(r.text == f"{r.file.split('/')[-2]}-{r.line_no - 1}" for r in got)

@@ -1,22 +1,23 @@
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
 from catalogspark import jobs
 from catalogspark.operators import reports as R
+from catalogspark.plans import reports as P
+from catalogspark.schema import SCHEMAS, CatalogTables
 from conftest import assert_same_rows, data_dir
 
 CASES = [
     (jobs.review_extremes_job, R.REVIEW_EXTREMES_SQL),
     (jobs.review_extremes_helpful_first_job, R.REVIEW_EXTREMES_HELPFUL_FIRST_SQL),
-    (jobs.similar_by_salesrank_job, R.SIMILAR_BY_SALESRANK_SQL),
     (jobs.similar_best_sellers_job, R.SIMILAR_BEST_SELLERS_SQL),
     (jobs.daily_rating_job, R.DAILY_RATING_SQL),
     (jobs.daily_rating_filled_job, R.DAILY_RATING_FILLED_SQL),
     (jobs.group_salesrank_top_job, R.GROUP_SALESRANK_TOP_SQL),
     (jobs.group_best_sellers_job, R.GROUP_BEST_SELLERS_SQL),
-    (jobs.most_helpful_products_job, R.MOST_HELPFUL_PRODUCTS_SQL),
-    (jobs.most_helpful_categories_job, R.MOST_HELPFUL_CATEGORIES_SQL),
     (jobs.category_helpful_per_product_job, R.CATEGORY_HELPFUL_PER_PRODUCT_SQL),
-    (jobs.top_reviewers_job, R.TOP_REVIEWERS_SQL),
 ]
 
 
@@ -25,3 +26,61 @@ CASES = [
 def test_report_matches_sql(spark, job, sql, scale):
     root = data_dir(scale)
     assert_same_rows(job(spark, root), sql, root)
+
+
+# Made-up catalogue with NULLs, ties and repeated rows; the expected rows are worked out by hand.
+PRODUCTS = [("A", "Ay", "Book", 10), ("B", "Bee", "Book", 30), ("C", None, "Book", 20), ("D", "Dee", "DVD", None), ("E", "Ee", None, None), ("B", "Bee", "Book", 30)]
+SIMILARS = [("A", "B"), ("A", "C"), ("A", "D"), ("A", "X"), ("B", "A")]
+REVIEWS = [(1, "A", "2001-01-01", "k", 5, 9, 3), (2, "A", "2001-01-01", "l", 1, 9, 3), (3, "A", "2001-01-02", "k", None, 9, 8), (4, "A", "2001-01-03", "m", 5, 9, 7),
+           (5, "B", "2001-01-03", "k", 0, 9, 99), (6, "B", "2001-01-04", "l", 4, 9, 2), (7, "C", "2001-01-04", "k", 3, 9, None), (8, "D", "2001-01-05", "m", 2, 9, 4)]
+CATEGORIES = [(1, "All"), (2, "Some"), (3, "Few"), (4, "None")]
+LINKS = [("A", 1), ("B", 1), ("C", 1), ("D", 2), ("A", 3), ("A", 3), ("C", 4), ("B", 9)]
+
+
+@pytest.fixture(scope="module")
+def made_up(spark):
+    reviews = spark.createDataFrame(REVIEWS, "id long, product_asin string, date string, id_client string, rating int, votes int, helpful int")
+    return CatalogTables(
+        product=spark.createDataFrame(PRODUCTS, SCHEMAS["product"]), similars=spark.createDataFrame(SIMILARS, SCHEMAS["similars"]),
+        reviews=reviews.withColumn("date", F.col("date").cast("date")), category=spark.createDataFrame(CATEGORIES, SCHEMAS["category"]),
+        products_per_category=spark.createDataFrame(LINKS, SCHEMAS["products_per_category"]))
+
+
+def test_reports_by_hand(made_up):
+    t = made_up
+    best_then_worst = [r.id for r in R.review_extremes(t.reviews, "A").collect()]
+    assert best_then_worst == [3, 4, 1, 2, 2, 4, 1, 3]
+    assert sorted(r.asin for r in R.similar_by_salesrank(t.product, t.similars, "A").collect()) == ["B", "B", "C"]
+    assert [(str(r.date), r.avg_rating) for r in R.daily_rating(t.reviews, "A").collect()] == [
+        ("2001-01-01", 3.0), ("2001-01-02", None), ("2001-01-03", 5.0)]
+    assert [(r.asin, r["rank"]) for r in R.group_salesrank_top(t.product).collect()] == [
+        ("B", 1), ("B", 1), ("C", 3), ("A", 4), ("D", 1), ("E", 1)]
+    # Mean helpful of rated reviews: C has none (NULL first), A 13/3, D 4, B 2.
+    assert [r.asin for r in R.most_helpful_products(t.reviews, t.product).collect()] == ["C", "A", "D", "B", "B"]
+    # Per category: 4 has only NULL, 1 has 122/6, 3 has 21/4 (each link counted), 2 has 4; 9 is no category.
+    names = R.most_helpful_categories(t.category, t.products_per_category, t.reviews, k=2).collect()
+    assert sorted(r.name for r in names) == ["All", "None"]
+    top = sorted((r.product_group or "", r["rank"], r.id_client, r.reviews) for r in R.top_reviewers(t.reviews, t.product).collect())
+    assert top == [("Book", 1, "k", 5), ("Book", 2, "l", 3), ("Book", 3, "m", 1), ("DVD", 1, "m", 1)]
+
+
+def test_thousands_of_ties_in_one_group(spark):
+    rows = [(f"{i:05d}", None, None, None) for i in range(5000)] + [("x", None, "Book", 1)]
+    product = spark.createDataFrame(rows, SCHEMAS["product"])
+    assert [r.asin for r in R.group_salesrank_top(product).collect()] == ["x"] + [f"{i:05d}" for i in range(59)]
+    tied = product.withColumn("salesrank", F.lit(7))
+    assert R.group_best_sellers(tied).filter("rank = 1").count() == 5001
+
+
+def test_report_runner_returns_the_rows(made_up):
+    got = P.report_rows(P.run_reports(made_up, ["daily_rating", "top_reviewers"], asin="A")).collect()
+    daily = [json.loads(r.row) for r in sorted(got, key=lambda r: r.row_no) if r.report == "daily_rating"]
+    assert daily == [{"date": "2001-01-01", "avg_rating": 3.0}, {"date": "2001-01-02", "avg_rating": None}, {"date": "2001-01-03", "avg_rating": 5.0}]
+    assert sum(r.report == "top_reviewers" for r in got) == 4
+    with pytest.raises(ValueError):
+        P.run_reports(made_up, ["daily_rating"])
+
+
+def test_ad_hoc_sql_reads_every_review(spark, made_up):
+    got = {r.product_group: (r.reviews, r.clients, r.good_reviews) for r in P.catalog_sql(spark, made_up, jobs.GROUP_ACTIVITY_SQL, {"good": 4}).collect()}
+    assert got == {"Book": (9, 3, 4), "DVD": (1, 1, 0)}

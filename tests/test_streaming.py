@@ -75,7 +75,16 @@ def test_customer_activity(spark, tmp_path, split_reviews):
          "SELECT id_client, count(*), count(DISTINCT product_asin), min(date), max(date) FROM reviews GROUP BY 1")
 
 
-def test_bursts(spark, tmp_path, split_reviews):
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Europe/Berlin"])
+def test_bursts(spark, tmp_path, split_reviews, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        check_bursts(spark, tmp_path, split_reviews)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def check_bursts(spark, tmp_path, split_reviews):
     out = run_twice(spark, tmp_path, split_reviews, SR.review_bursts)
     same(SR.bursts_over(spark, out, threshold=20).select("product_asin", "week_start", "reviews", "clients"),
          "SELECT product_asin, date_trunc('week', date)::DATE AS w, count(*), count(DISTINCT id_client) "
@@ -116,3 +125,20 @@ def test_dump_files_stream(spark, tmp_path):
     assert got == {(f, t): n for f in ("a.txt", "b.txt") for t, n in single.items()}
     reviews = spark.read.parquet(f"{out}/reviews.parquet")
     assert reviews.count() == 2 * single["reviews"] == reviews.select("id").distinct().count()
+
+
+def test_dump_file_without_reviews_has_a_row_for_each_table(spark, tmp_path):
+    # A made-up file with one bare product.
+    lines = [(i, "c.txt", i + 1, t) for i, t in enumerate(["Id: 1", "ASIN: B000000009", "  title: Bare"])]
+    spark.createDataFrame(lines, DUMP_LINES_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "in"))
+    got = SD.dump_files_load(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")).collect()
+    assert {r.table_name: r.row_count for r in got} == {"product": 1, "similars": 0, "reviews": 0, "category": 0, "products_per_category": 0}
+
+
+def test_a_batch_writes_only_its_own_rows(spark, tmp_path):
+    path = str(tmp_path / "t")
+    for i in range(45):
+        ST.upsert(spark.createDataFrame([(i % 7, i), (None, i)], "k int, v int"), i, path, ["k"])
+    ST.upsert(spark.createDataFrame([(44 % 7, 44), (None, 44)], "k int, v int"), 44, path, ["k"])  # replayed
+    assert spark.read.parquet(path).filter("batch = 43").count() == 2
+    assert {r.k: r.v for r in ST.read_upserted(spark, path).collect()} == {None: 44, **{i % 7: i for i in range(38, 45)}}
