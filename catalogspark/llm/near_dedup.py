@@ -230,7 +230,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = cut_lineage(texts.filter("doc_id is not null").mapInArrow(
         _sign, "doc_id long, same long, bands array<long>, signature binary"))
-    alike = signed.groupBy("same").agg(F.min("doc_id").alias("head"))
+    alike = cut_lineage(signed.groupBy("same").agg(F.min("doc_id").alias("head")))
     heads = (signed.join(alike, "same").filter(F.col("doc_id") == F.col("head")).dropDuplicates(["doc_id"])
              .select("doc_id", "bands", "signature"))
     links = cut_lineage(candidate_links(heads))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from catalogspark.llm.texts import PrefixHash, code_points, lowered, mix, row_slices, words
+from catalogspark.session import cut_lineage
 
 MIN_WORDS = 8
 OTHER = np.uint64(0xA0761D6478BD642F)
@@ -122,6 +123,7 @@ def remove_repeated_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
         _units(min_words), "place long, version long, start int, end int, again boolean, high long, low long")
     first = (found.groupBy("high", "low").agg(F.min("place").alias("first"), F.count("*").alias("n"))
              .filter("n > 1").drop("n"))
+    first = cut_lineage(first)
     gone = (found.join(first, ["high", "low"]).filter("again or place != first")
             .groupBy("place", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     spans = F.coalesce(F.array_sort("spans"), F.array().cast("array<struct<start:int,end:int>>"))
