@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalogspark.session import cut_lineage
+
 ROWS_PER_BUCKET = 20_000
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -71,7 +73,8 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, cap: float
     :return: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``, ``taken``.
     """
     buckets = max(1, -(-docs.count() // ROWS_PER_BUCKET))
-    sized = (docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    # Read every text once; the sums below only need its size.
+    sized = cut_lineage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
              .withColumn("class", F.floor(F.log2(F.col("size") + F.lit(1.0)) * 8).cast("int"))
              .withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int")))
     group = sized.groupBy("source", "class", "bucket").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
