@@ -152,20 +152,23 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
 
 
-def candidate_links(signed: DataFrame) -> DataFrame:
-    """Pairs that join all documents which share a band and look similar: no bucket is paired whole.
+def candidate_links(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs that join documents which share a band and look similar: no bucket is paired whole.
 
     A bucket of more than ``CHUNK`` documents is dealt to chunks by hash, anew in
     each band, and every chunk also gets the bucket's hub, the document most like
     the others.  So copies that differ more from each other than from their
     original still meet it, and the work grows in proportion to the bucket.
+
+    :return: the pairs (``a``, ``b``), and the members (``bucket``, ``doc_id``) of every
+        bucket in which some pairs were not looked at.
     """
     banded = signed.select("doc_id", F.explode("bands").alias("bucket"))
     sizes = (banded.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-             .select("bucket", F.ceil(F.col("n") / CHUNK).cast("int").alias("chunks")))
+             .select("bucket", "n", F.ceil(F.col("n") / CHUNK).cast("int").alias("chunks")))
     member = (banded.join(sizes, "bucket").join(signed.select("doc_id", "signature"), "doc_id")
               .select("bucket", F.pmod(F.xxhash64("bucket", "doc_id"), F.col("chunks")).cast("int").alias("chunk"),
-                      "doc_id", "signature", "chunks"))
+                      "doc_id", "signature", "n"))
     member = cut_lineage(member)
     plain = member.select("bucket", "chunk", "doc_id", "signature")
     hub = (plain.join(sizes.filter("chunks > 1").select("bucket"), "bucket", "left_semi")
@@ -174,8 +177,9 @@ def candidate_links(signed: DataFrame) -> DataFrame:
            .groupBy("bucket").agg(F.max(F.struct("score", "doc_id", "signature")).alias("hub")))
     guests = (hub.join(sizes, "bucket").select(
         "bucket", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"), "hub.doc_id", "hub.signature"))
-    return (plain.unionByName(guests).repartition("bucket", "chunk").sortWithinPartitions("bucket", "chunk")
-            .mapInArrow(_links, "a long, b long").distinct())
+    links = (plain.unionByName(guests).repartition("bucket", "chunk").sortWithinPartitions("bucket", "chunk")
+             .mapInArrow(_links, "a long, b long").distinct())
+    return links, member.filter("n > 2").select("bucket", "doc_id")
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,6 +215,69 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
 
+def _verified_links(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs whose texts are similar by their exact shingles."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    items = cut_lineage(texts.join(ends, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, items binary"))
+    items = items.dropDuplicates(["doc_id"])
+    return cut_lineage(links.join(items.select(F.col("doc_id").alias("a"), F.col("items").alias("items_a")), "a")
+                       .join(items.select(F.col("doc_id").alias("b"), F.col("items").alias("items_b")), "b")
+                       .mapInArrow(_verified, "a long, b long"))
+
+
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of a document; the second and later ones of a kind count as kinds of their own."""
+    for batch in _shingle_sets(batches):
+        for doc, packed in zip(batch.column("doc_id"), batch.column("items")):
+            item = np.frombuffer(packed.as_py(), np.uint32)
+            again = np.arange(len(item)) - np.searchsorted(item, item, "left")
+            member = mix(item.astype(np.uint64) + again.astype(np.uint64) * STEP)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(item), doc.as_py(), np.int64)), pa.array(np.full(len(item), len(item), np.int64)), pa.array(member.view(np.int64))],
+                ["doc_id", "size", "member"])
+
+
+def links_between(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every pair of documents in different groups that may be similar; none is missed.
+
+    Each text's shingles stand in one order, rarest first.  What two texts hold
+    before their first common shingle is not shared, so texts of similarity s
+    find that shingle after at most a (1 - s) of either, and after at most a
+    (1 - s) / (1 + s) of one of them.  Copies that differ in words of their own
+    hold these first and do not meet each other.  Of the texts that share a
+    shingle, those in its commonest group are only compared with the others.
+
+    :param groups: ``doc_id``, ``class_id``.
+    """
+    member = cut_lineage(texts.join(groups.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                         .mapInArrow(_members, "doc_id long, size long, member long"))
+    shared = member.groupBy("member").agg(F.count("*").alias("n")).filter("n > 1")
+    rare = (member.join(shared, "member").groupBy("doc_id", "size")
+            .agg(F.array_sort(F.collect_list(F.struct("n", "member"))).alias("common"))
+            .select("doc_id", "size", (F.col("size") - F.size("common")).alias("own"), F.posexplode("common").alias("place", "common"))
+            .select("doc_id", "size", (F.col("own") + F.col("place")).alias("before"), "common.member")
+            .filter(F.col("before") <= F.lit(1 - SIMILARITY + 1e-9) * F.col("size"))
+            .join(groups, "doc_id"))
+    rare = cut_lineage(rare)
+    main = (rare.groupBy("member", "class_id").agg(F.count("*").alias("n"))
+            .groupBy("member").agg(F.max(F.struct("n", "class_id"))["class_id"].alias("main"), F.count("*").alias("classes"))
+            .filter("classes > 1").select("member", "main"))
+    rare = cut_lineage(rare.join(main, "member").withColumn(
+        "early", F.col("before") <= F.lit((1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9) * F.col("size")))
+    others = rare.filter("class_id != main")
+    least = F.lit(SIMILARITY / (1 + SIMILARITY) - 1e-9) * (F.col("a.size") + F.col("b.size"))
+    similar = ((F.col("a.member") == F.col("b.member")) & (F.col("a.class_id") != F.col("b.class_id"))
+               & (F.least(F.col("a.size") - F.col("a.before"), F.col("b.size") - F.col("b.before")) >= least))
+    met = [x.alias("a").join(y.alias("b"), similar).select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b"))
+           for x, y in ((others, rare.filter("early")), (others.filter("early"), rare))]
+    return met[0].unionByName(met[1]).distinct()
+
+
+def _classes(links: DataFrame) -> DataFrame:
+    joined = connected_components(links.select(F.col("a").alias("product_asin"), F.col("b").alias("similar_asin")))
+    return joined.select(F.col("asin").alias("doc_id"), F.col("component").alias("class_id"))
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """Put documents that share at least 0.8 of their five-word shingles, repeats counted, into one class.
 
@@ -218,6 +285,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     pairs joins them.  Texts with equal signatures are taken together first and
     compared once.  The signature bands find a pair of similarity 0.8 with
     probability 0.998, and every pair found is checked on its exact shingles.
+    Where a band's documents still fall into several classes, all pairs between
+    these are decided exactly as well, however many documents share the band.
 
     Texts are compared by their words, without punctuation or case.  A text
     of one to four words is one shingle.  NULL, empty and wordless texts are
@@ -233,17 +302,18 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     alike = cut_lineage(signed.groupBy("same").agg(F.min("doc_id").alias("head")))
     heads = (signed.join(alike, "same").filter(F.col("doc_id") == F.col("head")).dropDuplicates(["doc_id"])
              .select("doc_id", "bands", "signature"))
-    links = cut_lineage(candidate_links(heads))
-    ends = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    items = cut_lineage(texts.join(ends, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, items binary"))
-    items = items.dropDuplicates(["doc_id"])
-    sure = (links.join(items.select(F.col("doc_id").alias("a"), F.col("items").alias("items_a")), "a")
-            .join(items.select(F.col("doc_id").alias("b"), F.col("items").alias("items_b")), "b")
-            .mapInArrow(_verified, "a long, b long"))
-    joined = connected_components(sure.select(F.col("a").alias("product_asin"), F.col("b").alias("similar_asin")))
+    links, crowded = candidate_links(heads)
+    sure = _verified_links(texts, cut_lineage(links))
+    classes = _classes(sure)
+    placed = crowded.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    parted = placed.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).filter("low < high")
+    apart = cut_lineage(placed.join(parted.select("bucket"), "bucket", "left_semi").select("doc_id", "class_id").distinct())
+    more = _verified_links(texts, cut_lineage(links_between(texts, apart)))
+    if not more.isEmpty():
+        classes = _classes(sure.unionByName(more))
     label = (signed.select("doc_id", "same").join(alike, "same")
-             .join(joined.select(F.col("asin").alias("head"), "component"), "head", "left")
-             .groupBy("doc_id").agg(F.min(F.coalesce("component", "head")).alias("class_id")))
+             .join(classes.withColumnRenamed("doc_id", "head"), "head", "left")
+             .groupBy("doc_id").agg(F.min(F.coalesce("class_id", "head")).alias("class_id")))
     whole = texts.select("doc_id").join(label, "doc_id", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
     sizes = whole.groupBy("class_id").agg(F.count("*").alias("class_size"))

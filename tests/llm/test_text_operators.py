@@ -99,6 +99,22 @@ def test_near_copies_match_brute_force(spark, monkeypatch):
     assert classes[900] == 900 and classes[None] is None
 
 
+def test_no_link_between_classes_is_missed(spark):
+    rng = random.Random(8)
+    base, texts = made_up(rng, 120).split(), []
+    for i in range(150):
+        words = list(base if i % 3 else texts[rng.randrange(len(texts))].split() if texts else base)
+        for k in rng.sample(range(len(words)), rng.randint(0, 4)):
+            words[k] = f"new{rng.randrange(1000)}"
+        texts.append(" ".join(words))
+    classes = [rng.randrange(40) for _ in texts]
+    near = {(i, j) for j in range(len(texts)) for i in range(j)
+            if classes[i] != classes[j] and shingle_similarity(texts[i], texts[j]) >= 0.8}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_dedup.links_between(docs, spark.createDataFrame(list(enumerate(classes)), "doc_id long, class_id long"))
+    assert near and near <= {tuple(r) for r in found.collect()}
+
+
 def test_leaks_are_found_with_edits_and_nothing_else(spark):
     rng = random.Random(4)
     items = [made_up(rng, rng.randint(15, 60)) for _ in range(60)]
