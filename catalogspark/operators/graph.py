@@ -69,30 +69,35 @@ def hops_from(similars: DataFrame, asin: str, max_rounds: int | None = None) ->
     return seen.select("asin", F.col("hops").cast("int").alias("hops"))
 
 
-def connected_components(similars: DataFrame) -> DataFrame:
-    """Weakly connected components; each is labelled by its smallest asin, with its size.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """The smallest node that each node is connected to, directly or through others.
 
     Minimum-label propagation over both edge directions, each round followed by
     pointer jumping (a label takes its own label's label), until no label changes.
+
+    :param edges: ``src``, ``dst``.
+    :return: ``node``, ``label``.
     """
-    nodes, edges = similar_graph(similars)
-    both = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-            .union(edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))))
-    both = cut_lineage(both.distinct())
-    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
+    both = cut_lineage(edges.select("src", "dst").union(edges.select("dst", "src")).toDF("a", "b").distinct())
+    labels = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b"))
+                         .select("node", F.least("node", "b").alias("label")))
     while True:
+        own = labels.select("node", "label", F.col("label").alias("old"))
         offered = (both.join(labels, both["b"] == labels["node"])
-                   .select(F.col("a").alias("node"), "label"))
-        lowered = (labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")))
+                   .select(F.col("a").alias("node"), "label", F.lit(None).alias("old")))
+        lowered = own.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"), F.min("old").alias("old"))
         jumped = (lowered.alias("x").join(lowered.alias("y"), F.col("x.label") == F.col("y.node"), "left")
-                  .select(F.col("x.node").alias("node"),
-                          F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label")))
+                  .select(F.col("x.node").alias("node"), F.least("x.label", "y.label").alias("label"), "x.old"))
         jumped = cut_lineage(jumped)
-        changed = (jumped.alias("n").join(labels.alias("o"), "node")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
+        labels = jumped.select("node", "label")
+        if jumped.filter("label != old").isEmpty():
+            return labels
+
+
+def connected_components(similars: DataFrame) -> DataFrame:
+    """Weakly connected components; each is labelled by its smallest asin, with its size."""
+    nodes, edges = similar_graph(similars)
+    labels = cut_lineage(nodes.join(component_labels(edges), "node", "left").select("node", F.coalesce("label", "node").alias("label")))
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return (labels.join(sizes, "label")
             .select(F.col("node").alias("asin"), F.col("label").alias("component"), "size"))
