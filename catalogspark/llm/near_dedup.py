@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogspark.llm.texts import lowered, mix, row_slices, shingles, whole_groups, words
-from catalogspark.operators.graph import connected_components
+from catalogspark.operators.graph import component_labels
 from catalogspark.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -215,11 +215,14 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
 
-def _verified_links(texts: DataFrame, links: DataFrame) -> DataFrame:
+def shingle_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id`` and sorted shingles (``items``) of the documents named in ``wanted``, a row for each."""
+    return cut_lineage(texts.join(wanted.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                       .mapInArrow(_shingle_sets, "doc_id long, items binary"))
+
+
+def _verified_links(items: DataFrame, links: DataFrame) -> DataFrame:
     """The pairs whose texts are similar by their exact shingles."""
-    ends = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    items = cut_lineage(texts.join(ends, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, items binary"))
-    items = items.dropDuplicates(["doc_id"])
     return cut_lineage(links.join(items.select(F.col("doc_id").alias("a"), F.col("items").alias("items_a")), "a")
                        .join(items.select(F.col("doc_id").alias("b"), F.col("items").alias("items_b")), "b")
                        .mapInArrow(_verified, "a long, b long"))
@@ -227,7 +230,7 @@ def _verified_links(texts: DataFrame, links: DataFrame) -> DataFrame:
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each shingle of a document; the second and later ones of a kind count as kinds of their own."""
-    for batch in _shingle_sets(batches):
+    for batch in batches:
         for doc, packed in zip(batch.column("doc_id"), batch.column("items")):
             item = np.frombuffer(packed.as_py(), np.uint32)
             again = np.arange(len(item)) - np.searchsorted(item, item, "left")
@@ -237,7 +240,7 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "size", "member"])
 
 
-def links_between(texts: DataFrame, groups: DataFrame) -> DataFrame:
+def links_between(items: DataFrame, groups: DataFrame) -> DataFrame:
     """Every pair of documents in different groups that may be similar; none is missed.
 
     Each text's shingles stand in one order, rarest first.  What two texts hold
@@ -247,10 +250,11 @@ def links_between(texts: DataFrame, groups: DataFrame) -> DataFrame:
     hold these first and do not meet each other.  Of the texts that share a
     shingle, those in its commonest group are only compared with the others.
 
-    :param groups: ``doc_id``, ``class_id``.
+    :param items: see :func:`shingle_sets`.
+    :param groups: ``doc_id``, ``class_id``; a row for each document to compare.
     """
-    member = cut_lineage(texts.join(groups.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                         .mapInArrow(_members, "doc_id long, size long, member long"))
+    member = (items.join(groups.select("doc_id"), "doc_id", "left_semi")
+              .mapInArrow(_members, "doc_id long, size long, member long"))
     shared = member.groupBy("member").agg(F.count("*").alias("n")).filter("n > 1")
     rare = (member.join(shared, "member").groupBy("doc_id", "size")
             .agg(F.array_sort(F.collect_list(F.struct("n", "member"))).alias("common"))
@@ -273,11 +277,6 @@ def links_between(texts: DataFrame, groups: DataFrame) -> DataFrame:
     return met[0].unionByName(met[1]).distinct()
 
 
-def _classes(links: DataFrame) -> DataFrame:
-    joined = connected_components(links.select(F.col("a").alias("product_asin"), F.col("b").alias("similar_asin")))
-    return joined.select(F.col("asin").alias("doc_id"), F.col("component").alias("class_id"))
-
-
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """Put documents that share at least 0.8 of their five-word shingles, repeats counted, into one class.
 
@@ -303,17 +302,21 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     heads = (signed.join(alike, "same").filter(F.col("doc_id") == F.col("head")).dropDuplicates(["doc_id"])
              .select("doc_id", "bands", "signature"))
     links, crowded = candidate_links(heads)
-    sure = _verified_links(texts, cut_lineage(links))
-    classes = _classes(sure)
+    links = cut_lineage(links)
+    ends = links.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    items = shingle_sets(texts, ends.unionByName(crowded.select("doc_id")).distinct())
+    sure = _verified_links(items, links)
+    classes = component_labels(sure.toDF("src", "dst")).toDF("doc_id", "class_id")
     placed = crowded.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
     parted = placed.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).filter("low < high")
     apart = cut_lineage(placed.join(parted.select("bucket"), "bucket", "left_semi").select("doc_id", "class_id").distinct())
-    more = _verified_links(texts, cut_lineage(links_between(texts, apart)))
-    if not more.isEmpty():
-        classes = _classes(sure.unionByName(more))
+    more = _verified_links(items, cut_lineage(links_between(items, apart)))
+    of = {end: apart.select(F.col("doc_id").alias(end), F.col("class_id").alias(name)) for end, name in (("a", "src"), ("b", "dst"))}
+    merged = component_labels(more.join(of["a"], "a").join(of["b"], "b")).toDF("class_id", "merged")
     label = (signed.select("doc_id", "same").join(alike, "same")
              .join(classes.withColumnRenamed("doc_id", "head"), "head", "left")
-             .groupBy("doc_id").agg(F.min(F.coalesce("class_id", "head")).alias("class_id")))
+             .withColumn("class_id", F.coalesce("class_id", "head")).join(merged, "class_id", "left")
+             .groupBy("doc_id").agg(F.min(F.coalesce("merged", "class_id")).alias("class_id")))
     whole = texts.select("doc_id").join(label, "doc_id", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
     sizes = whole.groupBy("class_id").agg(F.count("*").alias("class_size"))

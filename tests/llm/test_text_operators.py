@@ -111,7 +111,7 @@ def test_no_link_between_classes_is_missed(spark):
     near = {(i, j) for j in range(len(texts)) for i in range(j)
             if classes[i] != classes[j] and shingle_similarity(texts[i], texts[j]) >= 0.8}
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = near_dedup.links_between(docs, spark.createDataFrame(list(enumerate(classes)), "doc_id long, class_id long"))
+    found = near_dedup.links_between(near_dedup.shingle_sets(docs, docs), spark.createDataFrame(list(enumerate(classes)), "doc_id long, class_id long"))
     assert near and near <= {tuple(r) for r in found.collect()}
 
 
