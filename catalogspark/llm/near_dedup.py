@@ -231,13 +231,13 @@ def _verified_links(items: DataFrame, links: DataFrame) -> DataFrame:
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each shingle of a document; the second and later ones of a kind count as kinds of their own."""
     for batch in batches:
-        for doc, packed in zip(batch.column("doc_id"), batch.column("items")):
+        for doc, group, packed in zip(*(batch.column(k) for k in ("doc_id", "class_id", "items"))):
             item = np.frombuffer(packed.as_py(), np.uint32)
             again = np.arange(len(item)) - np.searchsorted(item, item, "left")
             member = mix(item.astype(np.uint64) + again.astype(np.uint64) * STEP)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(item), doc.as_py(), np.int64)), pa.array(np.full(len(item), len(item), np.int64)), pa.array(member.view(np.int64))],
-                ["doc_id", "size", "member"])
+                [*(pa.array(np.full(len(item), x, np.int64)) for x in (doc.as_py(), group.as_py(), len(item))), pa.array(member.view(np.int64))],
+                ["doc_id", "class_id", "size", "member"])
 
 
 def links_between(items: DataFrame, groups: DataFrame) -> DataFrame:
@@ -253,15 +253,14 @@ def links_between(items: DataFrame, groups: DataFrame) -> DataFrame:
     :param items: see :func:`shingle_sets`.
     :param groups: ``doc_id``, ``class_id``; a row for each document to compare.
     """
-    member = (items.join(groups.select("doc_id"), "doc_id", "left_semi")
-              .mapInArrow(_members, "doc_id long, size long, member long"))
+    member = (items.join(groups, "doc_id").select("doc_id", "class_id", "items")
+              .mapInArrow(_members, "doc_id long, class_id long, size long, member long"))
     shared = member.groupBy("member").agg(F.count("*").alias("n")).filter("n > 1")
-    rare = (member.join(shared, "member").groupBy("doc_id", "size")
+    rare = (member.join(shared, "member").groupBy("doc_id", "class_id", "size")
             .agg(F.array_sort(F.collect_list(F.struct("n", "member"))).alias("common"))
-            .select("doc_id", "size", (F.col("size") - F.size("common")).alias("own"), F.posexplode("common").alias("place", "common"))
-            .select("doc_id", "size", (F.col("own") + F.col("place")).alias("before"), "common.member")
-            .filter(F.col("before") <= F.lit(1 - SIMILARITY + 1e-9) * F.col("size"))
-            .join(groups, "doc_id"))
+            .select("doc_id", "class_id", "size", (F.col("size") - F.size("common")).alias("own"), F.posexplode("common").alias("place", "common"))
+            .select("doc_id", "class_id", "size", (F.col("own") + F.col("place")).alias("before"), "common.member")
+            .filter(F.col("before") <= F.lit(1 - SIMILARITY + 1e-9) * F.col("size")))
     rare = cut_lineage(rare)
     main = (rare.groupBy("member", "class_id").agg(F.count("*").alias("n"))
             .groupBy("member").agg(F.max(F.struct("n", "class_id"))["class_id"].alias("main"), F.count("*").alias("classes"))
