@@ -23,9 +23,9 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def held_out(doc_id: Column = F.col("doc_id")) -> Column:
+def held_out(doc_id: str = "doc_id") -> Column:
     """One document in five is never learnt from."""
-    return F.coalesce(F.crc32(doc_id.cast("string")) % FOLDS == 0, F.lit(True))
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % FOLDS == 0, F.lit(True))
 
 
 def mix_sources_job(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +43,7 @@ def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score for each document, learnt from four fifths of the labelled ones."""
     docs = read(spark, root, "documents").select("doc_id", "text")
     scored = score_toxicity(docs, docs, read(spark, root, "labels"), ~held_out())
-    return scored.select("row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "score",
+    return scored.select("row.doc_id", held_out("row.doc_id").alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -73,7 +73,7 @@ def language_job(spark: SparkSession, root: str) -> DataFrame:
     """The language of each document, learnt from four fifths of the labelled ones."""
     docs = read(spark, root, "documents")
     found = predict_languages(docs.select("doc_id", "text"), docs.select("doc_id", "text", "lang"), ~held_out())
-    return found.select("row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "lang_pred", "score")
+    return found.select("row.doc_id", held_out("row.doc_id").alias("held_out"), "lang_pred", "score")
 
 
 def repeated_bytes_job(spark: SparkSession, root: str) -> DataFrame:
