@@ -92,9 +92,10 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for k in range(BAND_ROWS):
                 key = mix(key * STEP + bands[:, :, k])
             key = mix(key + np.arange(BANDS, dtype=np.uint64))
-            same = np.zeros(len(filled), np.uint64)
-            for k in range(BANDS):
-                same = mix(same * STEP + key[:, k])
+            # A sum does not depend on the order, so equal digests mean the same shingles, each as often.
+            upto = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(item + STEP))])
+            cuts = np.searchsorted(row, np.arange(last - first + 1))
+            same = mix(upto[cuts[1:]] - upto[cuts[:-1]])[filled]
             short = pa.py_buffer(value.astype(np.uint16))
             edge = pa.py_buffer(np.arange(0, 2 * value.size + 1, 2 * PARTS, dtype=np.int32))
             yield pa.RecordBatch.from_arrays(
@@ -280,8 +281,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """Put documents that share at least 0.8 of their five-word shingles, repeats counted, into one class.
 
     Classes follow links: two documents are in one class if a chain of similar
-    pairs joins them.  Texts with equal signatures are taken together first and
-    compared once.  The signature bands find a pair of similarity 0.8 with
+    pairs joins them.  Texts with the same shingles, each as often, are taken
+    together first and compared once.  The signature bands find a pair of similarity 0.8 with
     probability 0.998, and every pair found is checked on its exact shingles.
     Where a band's documents still fall into several classes, all pairs between
     these are decided exactly as well, however many documents share the band.

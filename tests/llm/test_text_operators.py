@@ -115,6 +115,20 @@ def test_no_link_between_classes_is_missed(spark):
     assert near and near <= {tuple(r) for r in found.collect()}
 
 
+def test_a_copy_with_an_equal_signature_keeps_its_own_links(spark):
+    rng = random.Random(9)
+    first = [f"{w}{i}" for i, w in enumerate(made_up(rng, 904).replace(".", "").split())]
+    second = [*first[:-1], "changed"]
+    third = [f"new{i}" for i in range(100)] + second[100:]
+    texts = [" ".join(words) for words in (first, second, third)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [0, 1], "text": texts[:2]})
+    signature = [s for b in near_dedup._sign([batch]) for s in b.column("signature").to_pylist()]
+    assert signature[0] == signature[1]
+    assert shingle_similarity(texts[1], texts[2]) >= 0.8 > shingle_similarity(texts[0], texts[2])
+    got = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.class_id, r.class_size) for r in got} == {(0, 3)}
+
+
 def test_leaks_are_found_with_edits_and_nothing_else(spark):
     rng = random.Random(4)
     items = [made_up(rng, rng.randint(15, 60)) for _ in range(60)]
