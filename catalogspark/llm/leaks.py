@@ -10,84 +10,99 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogspark.llm.texts import lowered, mix, row_and, row_slices, words
+from catalogspark.llm.texts import PrefixHash, lowered, mix, row_and, row_slices, words
 
-ROUNDS, STEPS, SAMPLED = 3, 10, 6
 MAX_EDITS = 0.2
 MIN_WORDS = 8
 BLOCK_WORDS = 2_000_000
 FILTER_BITS = 20
 WINDOWS = 4096
 UNIT = np.int64(1 << 20)
+STEP = np.uint64(0x9E3779B97F4A7C15)
 LEAKS = "array<struct<item_id:bigint,edits:int,item_words:int,start_word:int,end_word:int>>"
 
 
-def _samples() -> list[np.ndarray]:
-    rng = np.random.default_rng(5)
-    return [np.sort(rng.choice(STEPS, SAMPLED, replace=False)) for _ in range(ROUNDS)]
+def allowed_edits(size: np.ndarray | int) -> np.ndarray:
+    return (MAX_EDITS * np.asarray(size)).astype(np.int64)
 
 
-def walk_keys(word: np.ndarray, round_no: int, sampled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sample the random walk that starts at every word but the last: (key, last word read).
-
-    A step writes down the pair of words it stands on and then moves on or stays,
-    as a random bit of (round, step, pair) says.  Two sequences that differ by a few
-    edits fall back into step after each, so most of what they write agrees
-    position by position, and a few sampled positions agree altogether.
-    """
-    pair = mix(word[:-1] * np.uint64(3) + word[1:])
-    at = last = np.arange(len(pair))
-    key = np.full(len(pair), round_no + 1, np.uint64)
-    for step in range(int(sampled[-1]) + 1):
-        here = pair[np.minimum(at, len(pair) - 1)]
-        if step in sampled:
-            key = key * np.uint64(0x9E3779B97F4A7C15) + here
-            last = at
-        at = at + ((here >> np.uint64(round_no * STEPS + step)) & np.uint64(1)).astype(np.int64)
-    return mix(key), last + 1
+def run_keys(word: np.ndarray, width: int) -> np.ndarray:
+    """A key of every run of ``width`` words, by its first word."""
+    return mix(PrefixHash(word).windows(width) ^ np.uint64(width))
 
 
 @dataclass
 class ItemIndex:
-    """Sampled walks of a block of items, looked up by key."""
+    """Pieces of a block of items, looked up by key.
+
+    An item is cut into one piece more than it may have edited words.  An edit
+    touches one piece at most, so every copy within the limit holds a piece unchanged.
+    """
     ids: np.ndarray
     words: list[np.ndarray]
+    size: np.ndarray
+    widths: list[int]
     keys: np.ndarray
     item: np.ndarray
     offset: np.ndarray
     present: np.ndarray
+    members: np.ndarray
 
     @classmethod
     def of(cls, ids: list[int], texts: list[str]) -> ItemIndex:
         data, offsets = lowered(pa.array(texts, pa.string()))
         row, _, _, word = words(data, offsets)
-        own = np.split(word, np.searchsorted(row, np.arange(1, len(ids))))
-        keys, item, offset = [], [], []
-        for i, w in enumerate(own):
-            for r, sampled in enumerate(_samples() if len(w) >= MIN_WORDS else []):
-                key, last = walk_keys(w, r, sampled)
-                inside = np.flatnonzero(last < len(w))
-                keys.append(key[inside]), offset.append(inside), item.append(np.full(len(inside), i))
-        keys, item, offset = (np.concatenate([np.zeros(0, t), *x]) for x, t in ((keys, np.uint64), (item, np.int64), (offset, np.int64)))
-        keys = keys.astype(np.uint64)
+        begins = np.searchsorted(row, np.arange(len(ids) + 1))
+        size = np.diff(begins)
+        first, width, item = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for i in np.flatnonzero(size >= MIN_WORDS):
+            pieces = int(allowed_edits(size[i])) + 1
+            cuts = np.arange(pieces + 1) * size[i] // pieces
+            first.append(begins[i] + cuts[:-1]), width.append(np.diff(cuts)), item.append(np.full(pieces, i))
+        first, width, item = (np.concatenate(x) for x in (first, width, item))
+        widths, keys = np.unique(width).tolist(), np.zeros(len(first), np.uint64)
+        for w in widths:
+            keys[width == w] = run_keys(word, w)[first[width == w]]
         order = np.argsort(keys, kind="stable")
         present = np.zeros(1 << FILTER_BITS, bool)
         present[keys >> np.uint64(64 - FILTER_BITS)] = True
-        return cls(np.array(ids, np.int64), own, keys[order], item[order].astype(np.int64), offset[order].astype(np.int64), present)
+        members = np.zeros(1 << max(FILTER_BITS, int(len(word) * 8).bit_length()), bool)
+        members[cls._member(row, word) & np.uint64(len(members) - 1)] = True
+        return cls(np.array(ids, np.int64), np.split(word, begins[1:-1]), size, widths, keys[order], item[order],
+                   (first - begins[item])[order], present, members)
+
+    @staticmethod
+    def _member(item: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return mix(word + item.astype(np.uint64) * STEP)
 
     def candidates(self, row: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """(item, row, word where the item would begin) of every sampled walk that an item shares."""
-        found = []
-        for r, sampled in enumerate(_samples()):
-            key, _ = walk_keys(word, r, sampled)
+        """(item, row, word where the item would begin) of every place that shares a piece and enough words with an item."""
+        found = [np.zeros((3, 0), np.int64)]
+        for width in self.widths:
+            key = run_keys(word, width)
             hit = np.flatnonzero(self.present[key >> np.uint64(64 - FILTER_BITS)])
             low, high = np.searchsorted(self.keys, key[hit], "left"), np.searchsorted(self.keys, key[hit], "right")
             count = high - low
-            entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-            hit = np.repeat(hit, count)
-            found.append(np.stack([self.item[entry], row[hit], hit - self.offset[entry]]))
+            for part in np.split(np.arange(len(hit)), np.flatnonzero(np.diff(np.cumsum(count) // WINDOWS)) + 1):
+                n = count[part]
+                entry = np.repeat(low[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                at = np.repeat(hit[part], n)
+                place = np.stack([self.item[entry], row[at], at - self.offset[entry]])
+                found.append(place[:, self._enough(place[0], place[2], word)])
         return np.unique(np.concatenate(found, axis=1), axis=1)
 
+    def _enough(self, item: np.ndarray, start: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Whether as many words around each place belong to its item as must be left unedited."""
+        if not len(item):
+            return np.zeros(0, bool)
+        slack = allowed_edits(self.size[item])
+        width = self.size[item] + 2 * slack
+        upto = np.cumsum(width)
+        place = np.repeat(start - slack - upto + width, width) + np.arange(upto[-1])
+        own = self._member(np.repeat(item, width), word[np.clip(place, 0, len(word) - 1)])
+        inside = self.members[own & np.uint64(len(self.members) - 1)]
+        return np.add.reduceat(inside.astype(np.int64), upto - width) >= self.size[item] - slack
+
 
 def best_fits(item: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(edits, start, end) of the stretch of each window nearest to ``item`` by exact edit distance over words."""
@@ -110,10 +125,10 @@ def find_leaks(index: ItemIndex, row: np.ndarray, word: np.ndarray) -> list[tupl
     item, doc, start = index.candidates(row, word)
     begins = np.searchsorted(row, np.arange(row[-1] + 2))
     found: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for i in np.unique(item):
+    for mine in np.split(np.arange(len(item)), np.flatnonzero(np.diff(item)) + 1) if len(item) else []:
+        i = item[mine[0]]
         own = index.words[i]
-        slack = int(MAX_EDITS * len(own))
-        mine = np.flatnonzero(item == i)
+        slack = int(allowed_edits(len(own)))
         for first in range(0, len(mine), WINDOWS):
             at, r = start[mine[first:first + WINDOWS]] - slack, doc[mine[first:first + WINDOWS]]
             place = at[:, None] + np.arange(len(own) + 2 * slack)

@@ -13,6 +13,8 @@ from catalogspark.llm.leaks import with_leaks
 from catalogspark.llm.mixing import mix_sources
 from catalogspark.llm.near_dedup import near_duplicate_classes
 from catalogspark.llm.repeated_bytes import remove_repeated_bytes
+from catalogspark.llm.texts import lowered
+from catalogspark.llm.texts import words as words_of
 from catalogspark.llm.toxicity import score_toxicity
 from catalogspark.llm.unit_dedup import remove_repeated_units
 
@@ -151,6 +153,21 @@ def test_leaks_are_found_with_edits_and_nothing_else(spark):
     assert not any(found[i] for i in [*range(100), 900, 901, None])
 
 
+def test_short_items_are_found_at_the_limit_of_edits():
+    rng = random.Random(10)
+    for size, edits in ((8, 1), (10, 2), (15, 3), (20, 4)):
+        items = [made_up(rng, size).replace(".", "") for _ in range(100)]
+        index = leaks.ItemIndex.of(list(range(100)), items)
+        texts = []
+        for item in items:
+            words = item.split()
+            for k in range(edits):
+                words[(k + 1) * size // (edits + 1)] = rng.choice(["", "changed"])
+            texts.append(f"{made_up(rng, 20)} {' '.join(words)} {made_up(rng, 20)}")
+        row, _, _, word = words_of(*lowered(pa.array(texts)))
+        assert {r for r, item, *_ in leaks.find_leaks(index, row, word) if r == item} == set(range(100))
+
+
 def test_repeated_bytes_match_brute_force(spark, monkeypatch):
     rng = random.Random(5)
     base = [made_up(rng, 200, "abé") for _ in range(6)]
