@@ -30,6 +30,8 @@ AROUND = frozenset("""ad ads adsense advert advertisement adverts advertising al
     contentinfo cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices notification
     outbrain pager pagination popup promo promoted promotion recommended related replies respond search share sharing sidebar signup
     skip social sponsor sponsored subscribe subscription taboola toolbar widget widgets""".split())
+#: Those of them that mark what readers wrote, which may be longer than the article.
+READERS = frozenset("comment comments disqus replies respond".split())
 EXEMPT = frozenset("html body main article".split())
 CLOSED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
              "option": ("option",)}
@@ -49,43 +51,82 @@ class _Element(NamedTuple):
     gone: bool
     headed: bool
     heading: bool
+    own: bool
+    around: float
 
 
 @lru_cache(100_000)
 def _element(above: _Element, tag: str, attributes: str) -> _Element:
-    """An element below ``above``; its path ends in two bits that tell articles and main parts."""
+    """An element below ``above``; its path ends in two bits that tell articles and main parts.
+
+    ``around`` is 0, or for an element with a listed name the share of the page's
+    text from which on it is not what its name says.  "has-sidebar" may well hold
+    the article, "sidebar-left" hardly, and comments only if there is nothing else.
+    """
     attrs = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
-    names = re.findall(r"[a-z]+", f"{attrs.get('class', '')} {attrs.get('id', '')} {attrs.get('role', '')}".lower())
+    names = [re.findall(r"[a-z]+", x) for x in f"{attrs.get('class', '')} {attrs.get('id', '')} {attrs.get('role', '')}".lower().split()]
+    listed = any(not AROUND.isdisjoint(x) for x in names)
+    heads = AROUND.intersection(x[0] for x in names if x)
     hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or "display:none" in attrs.get("style", "").replace(" ", "")
-    gone = above.gone or tag in DROPPED or hidden or (tag not in EXEMPT and not AROUND.isdisjoint(names))
+    gone = above.gone or tag in DROPPED or hidden
+    around = 0.0
+    if listed and tag not in EXEMPT:
+        around = 0.5 if not heads else SHARE if heads.isdisjoint(READERS) else 1.0
     path = above.path
     if tag in CONTAINERS:
         kind = re.sub(r"[\d_-]+", "", ".".join(sorted(attrs.get("class", "").lower().split())))
         digest = hashlib.blake2b(f"{above.path}>{tag}.{kind}".encode(errors="replace"), digest_size=8).digest()
         path = int.from_bytes(digest, "big", signed=True) & ~3 | CONTAINERS[tag]
-    return _Element(tag, path, gone, above.headed or tag == "header", above.heading or tag in HEADINGS)
+    return _Element(tag, path, gone, above.headed or tag == "header", above.heading or tag in HEADINGS,
+                    tag in ("article", "main") and not gone and not listed, around)
+
+
+TOP = _Element("", 0, False, False, False, False, 0.0)
+
 
+class _Place(NamedTuple):
+    """Which elements with a listed name are around, and whether an article or main element is around them all."""
+    named: tuple[int, ...]
+    clear: bool
 
-TOP = _Element("", 0, False, False, False)
+
+def surroundings(named: list[tuple[float, bool, bool]], parts: list[tuple[_Place, str]]) -> set[int]:
+    """Which of the elements with a listed name do not hold the article.
+
+    One inside an article or main element is measured by the text in there.  One
+    outside can only hold the article if no such element beside it has text.
+
+    :param named: ``around`` of each, whether an article or main element is inside, and whether it is in a clear place.
+    :param parts: the place of each piece of text, and the text.
+    """
+    size, total, clear = [0] * len(named), 0, 0
+    for place, text in parts:
+        n = len(text.strip())
+        total += n
+        clear += n * place.clear
+        for k in place.named:
+            size[k] += n
+    return {k for k, (share, holds, inside) in enumerate(named)
+            if (size[k] < share * clear if inside else clear or not (holds or size[k] >= share * total))}
 
 
 def text_blocks(html: str | None) -> list[tuple[tuple[int, ...], str]]:
     """(paths of the containers around it, outermost first; text) of every block that may belong to an article."""
     html = html or ""
-    open_, blocks, text, at = [TOP], [], [], 0
+    open_, places, named = [TOP], [_Place((), False)], []
+    blocks, text, at = [], [], 0
 
     def flush():
-        joined = " ".join(unescape("".join(text)).split())
-        text.clear()
-        if joined:
-            blocks.append((tuple(dict.fromkeys(x.path for x in open_)), joined))
+        if text:
+            blocks.append((tuple(dict.fromkeys(x.path for x in open_)), text.copy()))
+            text.clear()
 
     def close(tags, within=()):
         for i in range(len(open_) - 1, 0, -1):
             if open_[i].tag in tags:
                 if any(x.tag in BLOCKS for x in open_[i:]):
                     flush()
-                del open_[i:]
+                del open_[i:], places[i:]
                 return
             if open_[i].tag in within:
                 return
@@ -93,7 +134,7 @@ def text_blocks(html: str | None) -> list[tuple[tuple[int, ...], str]]:
     def add(part):
         top = open_[-1]
         if part and not top.gone and (top.heading or not top.headed):
-            text.append(part)
+            text.append((places[-1], part))
 
     while found := TAG.search(html, at):
         add(html[at:found.start()])
@@ -115,9 +156,20 @@ def text_blocks(html: str | None) -> list[tuple[tuple[int, ...], str]]:
         elif tag not in VOID:
             attributes = found[3] if any(k in found[3].lower() for k in ("class", "id", "role", "hidden", "style")) else ""
             open_.append(_element(open_[-1], tag, attributes))
+            place = places[-1]
+            if open_[-1].own:
+                for k in place.named:
+                    named[k] = named[k][0], True, named[k][2]
+                place = _Place(place.named, place.clear or not place.named)
+            if open_[-1].around:
+                named.append((open_[-1].around, False, place.clear))
+                place = _Place((*place.named, len(named) - 1), place.clear)
+            places.append(place)
     add(html[at:])
     flush()
-    return blocks
+    gone = surroundings(named, [part for _, parts in blocks for part in parts]) if named else set()
+    joined = ((path, " ".join(unescape("".join(x for place, x in parts if gone.isdisjoint(place.named))).split())) for path, parts in blocks)
+    return [(path, x) for path, x in joined if x]
 
 
 def main_container(blocks: list[tuple[tuple[int, ...], str]]) -> int | None:
@@ -157,7 +209,8 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     Menus, headers, footers, side columns, notices, adverts, forms, scripts and
     reader comments are known by their element or by a word in their class, id or
-    role.  Of what is left, each page votes for the container that holds nearly all
+    role.  Such a word does not count on an element that holds the page's only
+    article or main part, or most of its text.  Of what is left, each page votes for the container that holds nearly all
     text, an article or main part if there is one, described by the tags and classes on the way to it, without
     numbers.  The path with most votes of a host is then read on all its pages.
 

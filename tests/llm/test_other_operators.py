@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from catalogspark.llm.articles import extract_articles
+from catalogspark.llm.articles import article_text, extract_articles, text_blocks
 from catalogspark.llm.chats import canonical_turns, conversation_digests, escape, format_chats, unescape
 from catalogspark.llm.neighbours import nearest_neighbours
 
@@ -56,6 +56,16 @@ def test_articles_without_what_surrounds_them(spark):
     assert got[10] == got[11] == "" and got[12] == "plain text only"
 
 
+def test_a_name_alone_does_not_remove_the_article():
+    long, short = "The article has many words. " * 9, "A few more."
+    side = f'<div class="sidebar">{short}</div><div id="comments"><article class="comment">{short}</article></div>'
+    for page in (f'<div class="layout has-sidebar"><article>{long}</article>{side}</div>', f'<div class="layout has-sidebar"><p>{long}</p>{side}</div>',
+                 f'<div class="widget"><main>{long}</main></div>{side}', f'<article>{long}</article><div class="left-sidebar">{long * 3}</div>',
+                 f'<main><div class="text with-sidebar">{long}{side}</div></main>',
+                 f'<div>{long}</div><div id="comments">{long * 9}</div>'):
+        assert article_text(text_blocks(page), None) == long.strip(), page
+
+
 def test_chat_layouts_give_the_same_turns():
     want = [("user", "q"), ("assistant", "a")]
     for record in ({"prompt": "q", "completion": "a"}, {"instruction": "q", "input": "", "output": "a"},
