@@ -172,24 +172,23 @@ def text_blocks(html: str | None) -> list[tuple[tuple[int, ...], str]]:
     return [(path, x) for path, x in joined if x]
 
 
+def held(blocks: list[tuple[tuple[int, ...], str]], path: int | None) -> bool:
+    """Whether nearly all of the text is under ``path``."""
+    return sum(len(text) for around, text in blocks if path in around) >= SHARE * sum(len(text) for _, text in blocks)
+
+
 def main_container(blocks: list[tuple[tuple[int, ...], str]]) -> int | None:
-    """The path that holds nearly all of the text: the innermost article, else main part, else any container."""
-    size: dict[int, int] = {}
-    depth: dict[int, int] = {}
-    for path, text in blocks:
-        for d, p in enumerate(path):
-            size[p] = size.get(p, 0) + len(text)
-            depth[p] = d
-    total = sum(len(text) for _, text in blocks)
-    fit = [p for p, n in size.items() if n >= SHARE * total]
-    return max(fit, key=lambda p: (p & 3, depth[p], p)) if fit else None
+    """The outermost article that holds nearly all of the text, else such a main part, else the whole page."""
+    depth = {p: d for path, _ in blocks for d, p in enumerate(path)}
+    fit = [p for p in depth if p == TOP.path or p & 3 and held(blocks, p)]
+    return max(fit, key=lambda p: (p & 3, -depth[p], p)) if fit else None
 
 
 def article_text(blocks: list[tuple[tuple[int, ...], str]], agreed: int | None) -> str:
-    """The text under the host's path, or under the page's own where the page lacks that."""
-    if not any(agreed in path for path, _ in blocks):
+    """The text under the host's path, or under the page's own where that lacks much of the text."""
+    if not held(blocks, agreed):
         agreed = main_container(blocks)
-    return "\n".join(text for path, text in blocks if agreed is None or agreed in path)
+    return "\n".join(text for path, text in blocks if agreed in path)
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,9 +209,10 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     Menus, headers, footers, side columns, notices, adverts, forms, scripts and
     reader comments are known by their element or by a word in their class, id or
     role.  Such a word does not count on an element that holds the page's only
-    article or main part, or most of its text.  Of what is left, each page votes for the container that holds nearly all
-    text, an article or main part if there is one, described by the tags and classes on the way to it, without
-    numbers.  The path with most votes of a host is then read on all its pages.
+    article or main part, or most of its text.  Of what is left, each page votes for the article or main
+    part that holds nearly all text, described by the tags and classes on the way to
+    it, without numbers, or for the whole page if there is none.  The path with most
+    votes of a host is then read on all its pages where it holds nearly all text.
 
     White space inside a block becomes one space, blocks are joined by line breaks.
     A NULL or empty page gives an empty text.  Pages with a NULL or broken address

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from catalogspark.llm.articles import article_text, extract_articles, text_blocks
+from catalogspark.llm.articles import article_text, extract_articles, main_container, text_blocks
 from catalogspark.llm.chats import canonical_turns, conversation_digests, escape, format_chats, unescape
 from catalogspark.llm.neighbours import nearest_neighbours
 
@@ -66,6 +66,15 @@ def test_a_name_alone_does_not_remove_the_article():
         assert article_text(text_blocks(page), None) == long.strip(), page
 
 
+def test_no_part_of_an_article_is_lost():
+    long, lead = "The article has many words. " * 9, "It starts with a lead."
+    parted = text_blocks(f'<div class="page"><div class="lead">{lead}</div><div class="text">{long}</div></div>')
+    assert article_text(parted, main_container(parted)) == f"{lead}\n{long.strip()}"
+    usual = main_container(text_blocks(f"<article>{long}</article>"))
+    other = text_blocks(f"<article>{lead}</article><div>{long}</div>")
+    assert article_text(other, usual) == f"{lead}\n{long.strip()}"
+
+
 def test_chat_layouts_give_the_same_turns():
     want = [("user", "q"), ("assistant", "a")]
     for record in ({"prompt": "q", "completion": "a"}, {"instruction": "q", "input": "", "output": "a"},
