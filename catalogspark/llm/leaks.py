@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogspark.llm.texts import PrefixHash, lowered, mix, row_and, row_slices, words
+from catalogspark.llm.texts import PrefixHash, lowered, mix, row_and, row_slices, sentence_starts, words
 
 MAX_EDITS = 0.2
 MIN_WORDS = 8
@@ -47,6 +47,7 @@ class ItemIndex:
     offset: np.ndarray
     present: np.ndarray
     members: np.ndarray
+    short: dict[int, dict[int, list[int]]]
 
     @classmethod
     def of(cls, ids: list[int], texts: list[str]) -> ItemIndex:
@@ -68,8 +69,12 @@ class ItemIndex:
         present[keys >> np.uint64(64 - FILTER_BITS)] = True
         members = np.zeros(1 << max(FILTER_BITS, int(len(word) * 8).bit_length()), bool)
         members[cls._member(row, word) & np.uint64(len(members) - 1)] = True
+        short: dict[int, dict[int, list[int]]] = {}
+        for i in np.flatnonzero((size > 0) & (size < MIN_WORDS)):
+            key = int(run_keys(word[begins[i]:begins[i + 1]], int(size[i]))[0])
+            short.setdefault(int(size[i]), {}).setdefault(key, []).append(int(i))
         return cls(np.array(ids, np.int64), np.split(word, begins[1:-1]), size, widths, keys[order], item[order],
-                   (first - begins[item])[order], present, members)
+                   (first - begins[item])[order], present, members, short)
 
     @staticmethod
     def _member(item: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -91,6 +96,18 @@ class ItemIndex:
                 found.append(place[:, self._enough(place[0], place[2], word)])
         return np.unique(np.concatenate(found, axis=1), axis=1)
 
+    def whole_sentences(self, row: np.ndarray, word: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(item, first word) wherever one or more whole sentences or lines are an item too short for edits."""
+        edge = np.zeros(len(word) + 1, bool)
+        edge[starts] = edge[-1] = True
+        for width, items in self.short.items():
+            at = starts[starts + width <= len(word)]
+            at = at[edge[at + width] & (row[at] == row[at + width - 1])]
+            key = run_keys(word, width)[at]
+            for k in np.flatnonzero(np.isin(key, np.array(list(items), np.uint64))):
+                for i in items[int(key[k])]:
+                    yield i, int(at[k])
+
     def _enough(self, item: np.ndarray, start: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Whether as many words around each place belong to its item as must be left unedited."""
         if not len(item):
@@ -118,9 +135,12 @@ def best_fits(item: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndar
     return best >> np.int64(20), best & (UNIT - 1), end
 
 
-def find_leaks(index: ItemIndex, row: np.ndarray, word: np.ndarray) -> list[tuple[int, int, int, int, int, int]]:
-    """(row, item id, edits, item words, first word, end word) for each item that a row holds; its best place."""
-    if len(word) < 2 or not len(index.keys):
+def find_leaks(index: ItemIndex, row: np.ndarray, word: np.ndarray, starts: np.ndarray) -> list[tuple[int, int, int, int, int, int]]:
+    """(row, item id, edits, item words, first word, end word) for each item that a row holds; its best place.
+
+    :param starts: the words that begin a sentence or line.
+    """
+    if not len(word):
         return []
     item, doc, start = index.candidates(row, word)
     begins = np.searchsorted(row, np.arange(row[-1] + 2))
@@ -139,6 +159,10 @@ def find_leaks(index: ItemIndex, row: np.ndarray, word: np.ndarray) -> list[tupl
                 left = int(at[k] - begins[r[k]])
                 value = (int(edits[k]), left + int(low[k]), left + int(high[k]))
                 found[r[k], i] = min(found.get((r[k], i), value), value)
+    for i, at in index.whole_sentences(row, word, starts):
+        r = row[at]
+        value = (0, int(at - begins[r]), int(at - begins[r]) + len(index.words[i]))
+        found[r, i] = min(found.get((r, i), value), value)
     return [(int(r), int(index.ids[i]), e, len(index.words[i]), b, f) for (r, i), (e, b, f) in sorted(found.items())]
 
 
@@ -162,8 +186,9 @@ def _search(shared, column: str):
             leaks: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for first, last in row_slices(offsets):
                 own = offsets[first:last + 1]
-                row, _, _, word = words(data[own[0]:own[-1]], own - own[0])
-                for r, *leak in find_leaks(shared.value, row, word):
+                part = data[own[0]:own[-1]]
+                row, start, end, word = words(part, own - own[0])
+                for r, *leak in find_leaks(shared.value, row, word, sentence_starts(part, row, start, end)):
                     leaks[first + r].append(dict(zip(("item_id", "edits", "item_words", "start_word", "end_word"), leak)))
             kind = pa.list_(pa.struct([("item_id", pa.int64()), *[(k, pa.int32()) for k in ("edits", "item_words", "start_word", "end_word")]]))
             yield batch.append_column(column, pa.array(leaks, kind))
@@ -182,9 +207,10 @@ def with_leaks(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFr
     Documents are read once and never shuffled.  The benchmark goes to the tasks
     in blocks of at most two million words; more blocks mean more passes.
 
-    Case and punctuation do not count.  Items of fewer than eight words are too
-    common to tell from chance and match nothing, as do NULL ones.  NULL and empty
-    texts hold no items.  Repeated rows each get their own result.
+    Case and punctuation do not count.  In scripts without spaces between words each
+    character counts as a word.  Items of fewer than eight words are held only where
+    they stand unedited as whole sentences or lines.  NULL items and items without
+    words match nothing.  NULL and empty texts hold no items.  Repeated rows each get their own result.
 
     :param docs: ``text`` and any others.
     :param items: ``item_id`` (integer), ``text``.

@@ -287,8 +287,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     Where a band's documents still fall into several classes, all pairs between
     these are decided exactly as well, however many documents share the band.
 
-    Texts are compared by their words, without punctuation or case.  A text
-    of one to four words is one shingle.  NULL, empty and wordless texts are
+    Texts are compared by their words, without punctuation or case; in scripts
+    without spaces between words each character counts as a word.  A text of one to four words is one shingle.  NULL, empty and wordless texts are
     classes of their own, as is a NULL ``doc_id``.  Repeated ids count as one
     document.  An empty table gives an empty result; other columns play no part.
 

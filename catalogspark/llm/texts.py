@@ -21,6 +21,14 @@ _tables: dict[str, np.ndarray] = {}
 WORD_BYTES = np.zeros(256, bool)
 WORD_BYTES[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
 WORD_BYTES[0x80:] = True
+#: First and last code points of scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = [(0x0E00, 0x0F0C), (0x0F0F, 0x0FFF), (0x1000, 0x1049), (0x104C, 0x109F), (0x1780, 0x17D3), (0x17D6, 0x17FF), (0x3005, 0x3007),
+            (0x3041, 0x312F), (0x31A0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)]
+#: Punctuation of these scripts and the full-width forms of ASCII punctuation.
+MARKS = [(0x0F0D, 0x0F0E), (0x104A, 0x104B), (0x17D4, 0x17D5), (0x3000, 0x3004), (0x3008, 0x3040), (0xFF00, 0xFF0F), (0xFF1A, 0xFF20),
+         (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)]
+FULL_STOPS = [0x0F0D, 0x0F0E, 0x104B, 0x17D4, 0x17D5, 0x3002, 0xFF01, 0xFF0E, 0xFF1F, 0xFF61]
+CLOSING = [*FULL_STOPS, 0x300D, 0x300F, 0x3011, 0xFF09, 0xFF63]
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,17 +97,59 @@ class PrefixHash:
         return (self._sum[width:] - self._sum[:n]) * self._up[:n]
 
 
+def wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and code point of every character of three or four bytes."""
+    at = np.flatnonzero(data >= 0xE0)
+    lead, *more = (data[np.minimum(at + k, len(data) - 1)].astype(np.int64) & 0x3F for k in range(4)) if len(at) else [at] * 4
+    three = (lead & 0x0F) << 12 | more[0] << 6 | more[1]
+    return at, np.where(data[at] >= 0xF0, (lead & 0x07) << 18 | more[0] << 12 | more[1] << 6 | more[2], three)
+
+
+def _among(point: np.ndarray, ranges: list[tuple[int, int]]) -> np.ndarray:
+    edges = np.array([x for low, high in ranges for x in (low, high + 1)])
+    return np.searchsorted(edges, point, "right") % 2 == 1
+
+
+def full_stops(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(start, end) of every full stop that needs no space after it; closing quotes and brackets belong to it."""
+    at, point = wide_characters(data)
+    stop = np.flatnonzero(np.isin(point, FULL_STOPS))
+    closing = np.append(np.isin(point, CLOSING), False)
+    at_or_end = np.append(at, -1)
+    last = stop.copy()
+    while len(more := np.flatnonzero(closing[last + 1] & (at_or_end[last + 1] == at[last] + 3))):
+        last[more] += 1
+    return at[stop], at[last] + 3
+
+
+def sentence_starts(data: np.ndarray, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which words begin a sentence or line, for words as :func:`words` gives them."""
+    if not len(row):
+        return np.zeros(0, np.int64)
+    stop = np.isin(data, np.frombuffer(b".!?", np.uint8))
+    stop[:-1] &= (data[1:] == 32) | ((data[1:] >= 9) & (data[1:] <= 13))
+    stop |= data == 10
+    stop[full_stops(data)[0]] = True
+    upto = np.concatenate([[0], np.cumsum(stop)])
+    return np.concatenate([[0], np.flatnonzero((row[1:] != row[:-1]) | (upto[start[1:]] > upto[end[:-1]])) + 1])
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(row, start, end, hash) of every word: a run of ASCII letters, digits and non-ASCII characters.
 
-    A word never crosses from one row into the next.
+    In scripts without spaces between words each character is a word.  A word never crosses from one row into the next.
     """
     inside = WORD_BYTES[data]
+    at, point = wide_characters(data)
+    for k in range(3):
+        inside[at[_among(point, MARKS)] + k] = False
+    alone = at[_among(point, UNSPACED)]
+    after = alone + 3 + (data[alone] >= 0xF0)
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
     last[:-1] &= ~inside[1:]
-    seams = offsets[1:-1]
+    seams = np.concatenate([offsets[1:-1], alone, after])
     seams = seams[(seams > 0) & (seams < len(data))]
     first[seams] = inside[seams]
     last[seams - 1] = inside[seams - 1]

@@ -11,19 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from catalogspark.llm.texts import PrefixHash, code_points, lowered, mix, row_slices, words
+from catalogspark.llm.texts import PrefixHash, code_points, full_stops, lowered, mix, row_slices, sentence_starts, words
 from catalogspark.session import cut_lineage
 
 MIN_WORDS = 8
 OTHER = np.uint64(0xA0761D6478BD642F)
 
 
-def _between(marks: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Whether any marked byte lies in each range."""
-    upto = np.concatenate([[0], np.cumsum(marks)])
-    return upto[end] > upto[start]
-
-
 def sentence_units(data: np.ndarray, offsets: np.ndarray, min_words: int) -> dict[str, np.ndarray]:
     """Every sentence or line with enough words around it: its row, byte range and 128-bit digest.
 
@@ -35,18 +29,16 @@ def sentence_units(data: np.ndarray, offsets: np.ndarray, min_words: int) -> dic
     if not len(row):
         return empty
     space = (data == 32) | ((data >= 9) & (data <= 13))
-    stop = np.isin(data, np.frombuffer(b".!?", np.uint8))
-    stop[:-1] &= space[1:]
-    stop |= data == 10
-    breaks = np.flatnonzero((row[1:] != row[:-1]) | _between(stop, end[:-1], start[1:])) + 1
-    first, last = np.concatenate([[0], breaks]), np.concatenate([breaks, [len(row)]])
+    starts = sentence_starts(data, row, start, end)
+    first, last = starts, np.append(starts[1:], len(row))
     context = np.searchsorted(first, last - min_words, "right") - 1
     long_enough = (last >= min_words) & (context >= 0)
     long_enough &= row[first[np.maximum(context, 0)]] == row[first]
-    first, last, context = first[long_enough], last[long_enough], np.concatenate([[0], breaks])[context[long_enough]]
-    spaces = np.concatenate([[-1], np.flatnonzero(space), [len(data)]])
-    begin = spaces[np.searchsorted(spaces, start[first], "left") - 1] + 1
-    finish = spaces[np.searchsorted(spaces, end[last - 1], "left")]
+    first, last, context = first[long_enough], last[long_enough], starts[context[long_enough]]
+    spaces, stops = np.flatnonzero(space), full_stops(data)[1]
+    begins, ends = np.sort(np.concatenate([[0], spaces + 1, stops])), np.sort(np.concatenate([spaces, stops, [len(data)]]))
+    begin = begins[np.searchsorted(begins, start[first], "right") - 1]
+    finish = ends[np.searchsorted(ends, end[last - 1], "left")]
     return {"row": row[first], "start": np.maximum(begin, offsets[row[first]]), "end": np.minimum(finish, offsets[row[first] + 1]),
             "high": mix(PrefixHash(word).of(context, last)), "low": mix(PrefixHash(mix(word ^ OTHER)).of(context, last))}
 
@@ -101,7 +93,8 @@ def remove_repeated_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     A unit is a sentence, or a line without sentence ends.  Units are compared by
     a 128-bit digest of their words, without regard to case, punctuation and white
     space; a unit of fewer than ``min_words`` words only counts together with the
-    sentences before it.  The occurrence in the document with the smallest
+    sentences before it.  In scripts without spaces between words each character
+    counts as a word.  The occurrence in the document with the smallest
     ``doc_id`` stays, and within a document the first.
 
     Digests are counted before anything is joined, and only repeated ones are

@@ -7,14 +7,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from catalogspark.llm import leaks, near_dedup, repeated_bytes
+from catalogspark.llm import leaks, near_dedup, repeated_bytes, unit_dedup
 from catalogspark.llm.languages import predict_languages
 from catalogspark.llm.leaks import with_leaks
 from catalogspark.llm.mixing import mix_sources
 from catalogspark.llm.near_dedup import near_duplicate_classes
 from catalogspark.llm.repeated_bytes import remove_repeated_bytes
-from catalogspark.llm.texts import lowered
-from catalogspark.llm.texts import words as words_of
+from catalogspark.llm.texts import lowered, sentence_starts, words
 from catalogspark.llm.toxicity import score_toxicity
 from catalogspark.llm.unit_dedup import remove_repeated_units
 
@@ -153,6 +152,12 @@ def test_leaks_are_found_with_edits_and_nothing_else(spark):
     assert not any(found[i] for i in [*range(100), 900, 901, None])
 
 
+def leaks_in(index, texts):
+    data, offsets = lowered(pa.array(texts))
+    row, start, end, word = words(data, offsets)
+    return leaks.find_leaks(index, row, word, sentence_starts(data, row, start, end))
+
+
 def test_short_items_are_found_at_the_limit_of_edits():
     rng = random.Random(10)
     for size, edits in ((8, 1), (10, 2), (15, 3), (20, 4)):
@@ -164,8 +169,21 @@ def test_short_items_are_found_at_the_limit_of_edits():
             for k in range(edits):
                 words[(k + 1) * size // (edits + 1)] = rng.choice(["", "changed"])
             texts.append(f"{made_up(rng, 20)} {' '.join(words)} {made_up(rng, 20)}")
-        row, _, _, word = words_of(*lowered(pa.array(texts)))
-        assert {r for r, item, *_ in leaks.find_leaks(index, row, word) if r == item} == set(range(100))
+        assert {r for r, item, *_ in leaks_in(index, texts) if r == item} == set(range(100))
+
+
+def test_texts_without_spaces_are_read_by_character():
+    # Made-up lines in Chinese, Japanese and Thai.
+    chinese, japanese, thai = "今天的天气非常好我们去公园。", "「昨日は雨が降っていました。」", "วันนี้อากาศดีมากเราไปสวน"
+    own = "他昨天买了三本新书和一支笔。"
+    batch = pa.RecordBatch.from_pydict({"place": [1, 2], "version": [1, 2], "text": [f"{chinese}{japanese}\n{thai}", f"{own}{japanese}{chinese}\n{thai}"]})
+    units = [r for b in unit_dedup._units(8)([batch]) for r in b.to_pylist()]
+    found = [{r["high"]: batch["text"][p - 1].as_py()[r["start"]:r["end"]] for r in units if r["place"] == p} for p in (1, 2)]
+    assert [list(x.values()) for x in found] == [[chinese, japanese, thai], [own, japanese, chinese, thai]]
+    assert len(set(found[0]) & set(found[1])) == 3
+    index = leaks.ItemIndex.of([0, 1, 2, 3], [chinese, thai, "Who wrote it?", "Seven"])
+    texts = [f"{own}{chinese}", f"x {thai} y", "It is old. Who wrote it? Nobody knows.", "He knows who wrote it now, at seven.", "Six\nseven\neight"]
+    assert [(r, item) for r, item, *_ in leaks_in(index, texts)] == [(0, 0), (1, 1), (2, 2), (4, 3)]
 
 
 def test_repeated_bytes_match_brute_force(spark, monkeypatch):
