@@ -16,7 +16,7 @@ KEY_LINE = r"(?U)^(\w+):\s*(.+)$"
 CATEGORY_SEGMENT = r"^(.*)\[([0-9]+)\]$"
 
 # A review line: Y-M-D then four 'label: word' pairs (customer, rating, votes, helpful).
-REVIEW_LINE = r"(?U)^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) (\w+): (\w+) (\w+): (\w+) (\w+): (\w+) (\w+): (\w+)$"
+REVIEW_LINE = r"(?U)^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( \w+: \w+){4}$"
 
 
 def normalize_line(text: Column) -> Column:
@@ -34,6 +34,3 @@ def value_of(line: Column) -> Column:
     """The value of a key line, NULL for any other line."""
     return F.when(line.rlike(KEY_LINE), F.regexp_extract(line, KEY_LINE, 2))
 
-
-def review_field(line: Column, group: int) -> Column:
-    return F.regexp_extract(line, REVIEW_LINE, group)

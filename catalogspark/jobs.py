@@ -16,12 +16,15 @@ from catalogspark.operators import graph as G
 from catalogspark.operators import learning as M
 from catalogspark.operators import quality as Q
 from catalogspark.operators import reports as R
+from catalogspark.operators.adjusted import adjusted_product_ratings
+from catalogspark.operators.communities import similar_communities
 from catalogspark.plans import load as L
+from catalogspark.plans import repair as RP
 from catalogspark.streaming import dump_files as SD
 from catalogspark.streaming import reviews as SR
 from catalogspark.streaming import sinks as ST
 from catalogspark.session import scratch_dir
-from catalogspark.sources.tables import read_dump_lines, read_table
+from catalogspark.sources.tables import read_dump_lines, read_table, read_tables
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -254,10 +257,24 @@ def catalog_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return L.catalog_changes(read_dump_lines(spark, root), _t(spark, root, "product"))
 
 
-
 def catalog_deletions_job(spark: SparkSession, root: str) -> DataFrame:
     return L.catalog_deletions(read_dump_lines(spark, root), _t(spark, root, "product"))
 
+
+def dump_declared_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    return D.declared_counts(read_dump_lines(spark, root))
+
+
+def repair_catalog_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write a repaired copy of the stored tables and say how many rows were removed and why."""
+    return RP.repair_tables(spark, read_tables(spark, root), scratch_dir(spark, "catalog-repaired"))
+
+
+def second_load_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """What the keys of the stored tables refuse of the dump; the refused rows are written beside."""
+    return RP.second_load_conflicts(read_dump_lines(spark, root), read_tables(spark, root), scratch_dir(spark, "second-load"))
+
+
 # ---- the similar-product graph -----------------------------------------------------------------
 
 def _subject(spark: SparkSession, root: str) -> str | None:
@@ -288,6 +305,10 @@ def similar_triangles_job(spark: SparkSession, root: str) -> DataFrame:
     return G.triangles(_t(spark, root, "similars"))
 
 
+def similar_communities_job(spark: SparkSession, root: str) -> DataFrame:
+    return similar_communities(_t(spark, root, "similars"))
+
+
 # ---- approximate answers, samples and co-review ---------------------------------------------
 
 def approx_distinct_reviewers_by_group_job(spark: SparkSession, root: str) -> DataFrame:
@@ -336,6 +357,10 @@ def customer_segments_job(spark: SparkSession, root: str) -> DataFrame:
     return M.customer_segments(_t(spark, root, "reviews"), _t(spark, root, "product"))
 
 
+def adjusted_product_ratings_job(spark: SparkSession, root: str) -> DataFrame:
+    return adjusted_product_ratings(_t(spark, root, "reviews"))
+
+
 # ---- streaming ------------------------------------------------------------------------------
 
 def _stream_run(spark: SparkSession, label: str) -> tuple[str, str]:

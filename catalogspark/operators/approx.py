@@ -94,17 +94,20 @@ def heavy_reviewers(reviews: DataFrame, share: float = 0.001) -> DataFrame:
     return exact.filter(F.col("reviews") >= floor)
 
 
-def _rare_members(members: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
+def _rare_members(members: DataFrame, sizes: DataFrame, threshold: float, min_clients: int) -> DataFrame:
     """The members by which similar sets must meet: each set's rarest ones.
 
-    Members stand in one order, rarest first.  Two sets of similarity ``threshold``
-    or more share one of their first n - ceil(threshold * n) + 1 members.  Members of
-    equal rarity stay together, so only counts per rarity are ordered, never a set.
+    Members stand in one order, rarest first.  Sets of n and m members whose
+    similarity is t or more share at least t / (1 + t) * (n + m), and m is at least
+    t * n and ``min_clients``.  So they share one of the first n - shared + 1 members
+    of each.  Members of equal rarity stay together, so only counts per rarity are
+    ordered, never a set.
     """
     spread = members.groupBy("id_client").agg(F.count("*").alias("products"))
     rated = members.join(spread, "id_client")
     upto = Window.partitionBy("asin").orderBy("products")
-    need = F.col("clients") - F.ceil(F.lit(threshold - 1e-9) * F.col("clients")) + 1
+    other = F.greatest(F.lit(threshold) * F.col("clients"), F.lit(min_clients))
+    need = F.col("clients") - F.ceil(F.lit(threshold / (1 + threshold)) * (F.col("clients") + other) - 1e-6) + 1
     cutoff = (rated.groupBy("asin", "products").agg(F.count("*").alias("n"))
               .withColumn("before", F.sum("n").over(upto) - F.col("n"))
               .join(sizes, "asin").filter(F.col("before") < need)
@@ -124,7 +127,7 @@ def similar_reviewer_sets(reviews: DataFrame, threshold: float = 0.5, min_client
     sizes = members.groupBy("asin").agg(F.count("*").alias("clients")).filter(F.col("clients") >= min_clients)
     members = cut_lineage(members.join(sizes.select("asin"), "asin", "left_semi"))
     sizes = members.groupBy("asin").agg(F.count("*").alias("clients"))
-    rare = cut_lineage(_rare_members(members, sizes, threshold))
+    rare = cut_lineage(_rare_members(members, sizes, threshold, min_clients))
     a, b = rare.alias("a"), rare.alias("b")
     fits = F.least("a.clients", "b.clients") >= F.lit(threshold - 1e-9) * F.greatest("a.clients", "b.clients")
     candidates = (a.join(b, (F.col("a.id_client") == F.col("b.id_client")) & (F.col("a.asin") < F.col("b.asin")) & fits)

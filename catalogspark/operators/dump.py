@@ -20,8 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogspark.functions.text import (CATEGORY_SEGMENT, REVIEW_LINE, key_of, normalize_line,
-                                         review_field, value_of)
+from catalogspark.functions.text import CATEGORY_SEGMENT, REVIEW_LINE, key_of, normalize_line, value_of
 from catalogspark.operators.sequence import dense_number, running_max
 
 PRODUCT_ATTRIBUTES = ("asin", "title", "group", "salesrank")
@@ -32,9 +31,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Normalise each line and tag it with its record and open section.
 
     Returns the non-blank lines as ``file, line_no, line, key, value, record,
-    section``; ``record`` is the line number where the record starts (0 at the
-    top of a file) and ``section`` is ``categories`` or ``reviews`` for a
-    non-key line inside such a section, NULL otherwise.
+    section, header``; ``record`` is the line number where the record starts (0 at
+    the top of a file) and ``section`` is ``categories`` or ``reviews`` for a
+    non-key line inside such a section, NULL otherwise; ``header`` is the line
+    number of the last key line up to this one.
     """
     base = lines.select("file", "line_no", normalize_line(F.col("text")).alias("line"))
     base = base.select("file", "line_no", "line", key_of(F.col("line")).alias("key"),
@@ -51,7 +51,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                      & F.col("last_key.key").isin("categories", "reviews"), F.col("last_key.key"))
     return (scanned.filter(~blank)
             .select("file", "line_no", "line", "key", "value", record.alias("record"),
-                    section.alias("section")))
+                    section.alias("section"), F.col("last_key.pos").alias("header")))
 
 
 def _last_value(attribute: str):
@@ -109,11 +109,15 @@ def _by(per_file: bool) -> list[str]:
     return ["file"] if per_file else []
 
 
-def extract_products(parsed: ParsedDump, per_file: bool = False) -> DataFrame:
-    """One product row per record with an ASIN; a non-integer sales rank becomes NULL."""
+def extract_products(parsed: ParsedDump, per_file: bool = False, with_place: bool = False) -> DataFrame:
+    """One product row per record with an ASIN; a non-integer sales rank becomes NULL.
+
+    ``with_place`` adds the file and line where the record starts, as ``place``.
+    """
+    place = [F.struct("file", "first_line").alias("place")] if with_place else []
     return (parsed.records.filter(F.col("asin").isNotNull())
             .select(*_by(per_file), "asin", "title", "product_group",
-                    F.col("salesrank_text").try_cast("int").alias("salesrank")))
+                    F.col("salesrank_text").try_cast("int").alias("salesrank"), *place))
 
 
 def extract_similars(parsed: ParsedDump, per_file: bool = False) -> DataFrame:
@@ -149,6 +153,12 @@ def extract_categories(parsed: ParsedDump, per_file: bool = False) -> DataFrame:
     return _segments(parsed).filter(F.col("id").isNotNull()).select(*_by(per_file), "id", "name").distinct()
 
 
+def category_names(parsed: ParsedDump) -> DataFrame:
+    """Distinct (id, name) with ``at``, the file and line that give the name first."""
+    return (_segments(parsed).filter(F.col("id").isNotNull()).groupBy("id", "name")
+            .agg(F.min(F.struct("file", "line_no")).alias("at")))
+
+
 def extract_product_categories(parsed: ParsedDump, per_file: bool = False) -> DataFrame:
     """Distinct links from a record's asin to every category on its paths, ancestors included."""
     return (_segments(parsed).filter(F.col("id").isNotNull() & F.col("asin").isNotNull())
@@ -170,15 +180,14 @@ def category_tree(parsed: ParsedDump) -> DataFrame:
 def _review_lines(parsed: ParsedDump) -> DataFrame:
     rows = parsed.items.filter(F.col("section") == "reviews")
     line = F.col("line")
-    year = review_field(line, 1)
-    date = F.try_to_date(F.concat_ws("-", year, review_field(line, 2), review_field(line, 3)), "yyyy-M-d")
-    return rows.select(
-        "file", "line_no", "asin", line.rlike(REVIEW_LINE).alias("shaped"),
-        F.when(year.try_cast("int") > 0, date).alias("date"),
-        review_field(line, 5).alias("id_client"),
-        review_field(line, 7).try_cast("int").alias("rating"),
-        review_field(line, 9).try_cast("int").alias("votes"),
-        review_field(line, 11).try_cast("int").alias("helpful"))
+    # A well-formed line is the date, then label and value in turn.
+    parts = rows.select("file", "line_no", "asin", "header", line.rlike(REVIEW_LINE).alias("shaped"), F.split(line, " ").alias("part"))
+    word = lambda k: F.get("part", F.lit(k))
+    dated = F.col("shaped") & ~word(0).startswith("0000")
+    return parts.select(
+        "file", "line_no", "asin", "header", "shaped", F.when(dated, F.try_to_date(word(0), "yyyy-M-d")).alias("date"),
+        word(2).alias("id_client"), *[F.when(F.col("shaped"), word(k).try_cast("int")).alias(name)
+                                      for k, name in ((4, "rating"), (6, "votes"), (8, "helpful"))])
 
 
 def _valid_review(c=F.col):
@@ -186,10 +195,14 @@ def _valid_review(c=F.col):
             & c("votes").isNotNull() & c("helpful").isNotNull())
 
 
+def review_rows(parsed: ParsedDump) -> DataFrame:
+    """Every well-formed review line of a record with an ASIN, not numbered."""
+    return _review_lines(parsed).filter(_valid_review() & F.col("asin").isNotNull())
+
+
 def extract_reviews(parsed: ParsedDump, per_file: bool = False) -> DataFrame:
     """Every well-formed review line of a record with an ASIN, numbered 1..n in dump order."""
-    valid = _review_lines(parsed).filter(_valid_review() & F.col("asin").isNotNull())
-    numbered = dense_number(valid, ["file"], "line_no", "id")
+    numbered = dense_number(review_rows(parsed), ["file"], "line_no", "id")
     return numbered.select(*_by(per_file), "id", F.col("asin").alias("product_asin"), "date", "id_client",
                            "rating", "votes", "helpful")
 
@@ -217,6 +230,33 @@ def find_rejects(parsed: ParsedDump) -> DataFrame:
             .unionByName(bad_review).unionByName(unmatched))
 
 
+HEADERS = ("similar", "categories", "reviews")
+
+
+def declared_counts(lines: DataFrame) -> DataFrame:
+    """Header lines whose declared count is no integer or differs from what the load takes.
+
+    ``similar:`` declares its items, ``categories:`` its paths and ``reviews:`` its
+    downloaded reviews.  Repeats count each time; a record without an ASIN gives
+    nothing, so there 0 is found.
+
+    :return: ``file``, ``line_no`` (of the header), ``asin``, ``section``, ``declared``, ``found``.
+    """
+    classified = classify_lines(lines)
+    records = extract_records(classified).select("file", "record", "asin")
+    rows = ParsedDump(records, classified.join(records, ["file", "record"]).filter(F.col("key").isin(*HEADERS) | F.col("section").isNotNull()))
+    taken = (_path_lines(rows).filter(F.col("asin").isNotNull()).select("file", "header")
+             .unionByName(review_rows(rows).select("file", "header")).groupBy("file", "header").agg(F.count("*").alias("taken")))
+    value, similar = F.col("value"), F.col("key") == "similar"
+    stated = (F.when(similar, F.substring_index(value, " ", 1)).when(F.col("key") == "categories", value)
+              .otherwise(F.regexp_extract(value, r"downloaded: (\S+)", 1)))
+    listed = F.when(similar & F.col("asin").isNotNull(), F.size(F.split(value, " ")) - 1)
+    headers = rows.items.filter(F.col("key").isin(*HEADERS)).join(taken, ["file", "header"], "left")
+    return (headers.select("file", "line_no", "asin", F.col("key").alias("section"), stated.try_cast("bigint").alias("declared"),
+                           F.coalesce(listed, "taken", F.lit(0)).cast("bigint").alias("found"))
+            .filter(F.col("declared").isNull() | (F.col("declared") != F.col("found"))))
+
+
 def file_tables(parsed: ParsedDump) -> dict[str, DataFrame]:
     """The five tables with a ``file`` column, each file parsed as a dump of its own."""
     return {"product": extract_products(parsed, True), "similars": extract_similars(parsed, True),

@@ -29,12 +29,23 @@ def read_dump_lines(spark: SparkSession, root: str) -> DataFrame:
 def create_tables(spark: SparkSession, root: str) -> None:
     """Create the five tables empty where they do not exist yet."""
     for name in TABLE_NAMES:
-        spark.createDataFrame([], SCHEMAS[name]).write.mode("ignore").parquet(table_path(root, name))
+        if not path_exists(spark, current_path(spark, root, name)):
+            write_table(spark.createDataFrame([], SCHEMAS[name]), root, name)
 
 
 def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> None:
-    """Store one table in its fixed schema."""
-    conform(df, name).write.mode(mode).parquet(table_path(root, name))
+    """Store one table in its fixed schema: ``overwrite`` replaces its rows, ``append`` adds to them.
+
+    What is written is what readers see next, whichever version they read before.
+    """
+    if not path_exists(df.sparkSession, current_path(df.sparkSession, root, name)):
+        conform(df, name).write.parquet(table_path(root, name))
+    elif mode == "append":
+        append_table(df, root, name)
+    elif mode == "overwrite":
+        replace_table(df, root, name)
+    else:
+        raise ValueError(f"unknown mode {mode}")
 
 
 def write_tables(tables: CatalogTables, root: str, mode: str = "overwrite") -> None:

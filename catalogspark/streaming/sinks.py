@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from catalogspark.sources.tables import _fs
+from catalogspark.sources.tables import _fs, path_exists
 
 WHOLE_EVERY = 20
 
@@ -60,6 +60,15 @@ def read_upserted(spark: SparkSession, path: str) -> DataFrame:
     return _latest(_stored(spark, path)).select("row.*")
 
 
+def read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The latest row of each key as it was before a micro-batch; None if nothing was written."""
+    if batch_id == 0 or not path_exists(spark, path):
+        return None
+    rows = spark.read.parquet(path).filter(F.col("batch") < batch_id)
+    whole = rows.filter("whole = 1").agg(F.max("batch")).first()[0]
+    return _latest(rows if whole is None else rows.filter(F.col("batch") >= whole)).select("row.*")
+
+
 def run_available(writer, checkpoint: str):
     """Process everything available now in micro-batches, then stop; progress is kept in
     ``checkpoint`` so a restart resumes after the last committed batch."""
