@@ -11,9 +11,11 @@ from catalogspark.llm.leaks import with_leaks
 from catalogspark.llm.mixing import mix_sources
 from catalogspark.llm.near_dedup import near_duplicate_classes
 from catalogspark.llm.neighbours import nearest_neighbours
+from catalogspark.llm.quality import keep_by_quality
 from catalogspark.llm.repeated_bytes import remove_repeated_bytes
 from catalogspark.llm.toxicity import score_toxicity
 from catalogspark.llm.unit_dedup import remove_repeated_units
+from catalogspark.llm.whitening import whiten
 
 MIX_WEIGHTS, MIX_SHARE = [3.0, 1.0, 2.0], 1.5
 FOLDS = 5
@@ -81,3 +83,20 @@ def repeated_bytes_job(spark: SparkSession, root: str) -> DataFrame:
     cut = remove_repeated_bytes(read(spark, root, "documents").select("doc_id", "text"))
     return cut.select("row.doc_id", F.col("size").alias("n_bytes"), (F.col("size") - F.length("kept")).alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector along the eight directions of largest variance, each scaled to variance 1."""
+    rows, fitted, error = whiten(read(spark, root, "embeddings").select("vec_id", "embedding"), 8)
+    explained = [] if fitted is None else (fitted.deviations ** 2 / fitted.total_variance).tolist() if fitted.total_variance else []
+    return rows.select("row.vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).cast("int").alias("component"), F.lit(fitted.count if fitted else 0).cast("long").alias("n"), "deviation",
+        "whitened", F.get(F.lit(explained).cast("array<double>"), F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def text_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are good enough to learn from; the labels of four fifths of them teach the trees."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    judged = keep_by_quality(docs, docs, read(spark, root, "labels"), ~held_out())
+    return judged.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+                         "score", held_out("row.doc_id").alias("held_out"))
