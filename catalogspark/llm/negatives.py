@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from catalogspark.session import cut_lineage
 
 ROWS_PER_TREE, MAX_TREES = 8192, 1 << 15
-LEAF, SHRINK, TRIED = 128, 1.5, 16
+LEAF, SHRINK, CROWD, TRIED = 128, 1.5, 32, 32
 ASKED_PER_TASK, AT_ONCE = 20_000, 512
 FAR = 1 << 60
 LONGEST_SQUARE = float(1 << 52)
@@ -77,17 +77,16 @@ class CoverTree:
 
     @staticmethod
     def _parted(full: np.ndarray, rows: np.ndarray, away: np.ndarray, reach: float) -> list[np.ndarray]:
-        """Groups within ``reach`` of their first row, which no earlier group reaches; none if the rows hardly cluster."""
-        parts, inside = [], away <= reach
-        while True:
-            own = rows[inside]
-            parts.append(own)
-            rows = rows[~inside]
-            if not len(rows):
-                return parts
-            if len(parts) == TRIED and sum(map(len, parts)) < 4 * TRIED:
-                return []
-            inside = np.linalg.norm(full[rows] - full[rows[0]], axis=1) <= reach
+        """Groups within ``reach`` of their first row, which no earlier group reaches, and last all rows that hardly cluster."""
+        parts, loose, idle, inside = [], [], 0, away <= reach
+        while len(rows) and idle < TRIED:
+            own, rows = rows[inside], rows[~inside]
+            crowd = len(own) >= CROWD
+            (parts if crowd else loose).append(own)
+            idle = 0 if crowd else idle + 1
+            inside = np.linalg.norm(full[rows] - full[rows[0]], axis=1) <= reach if len(rows) else inside
+        loose = np.concatenate([*loose, rows])
+        return parts + [loose] * (len(loose) > 0) if parts else []
 
     def search(self, a: np.ndarray, label: np.ndarray, low: np.ndarray, high: np.ndarray, k: int, same: bool, square: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(request, head, score) of the ``k`` best rows of each request whose score lies from ``low`` to ``high``."""
@@ -126,11 +125,9 @@ class CoverTree:
         for n in np.unique(node):
             own, rows = asked[node == n], slice(self.first[n], self.last[n])
             score = a[own] @ self.x[rows].T
-            fits = ((self.label[rows] == label[own][:, None]) == same) & (score >= low[own][:, None]) & (score <= high[own][:, None])
-            score = np.where(fits, score, -np.inf)
-            if score.shape[1] > k:
-                fits &= score >= np.partition(score, -k, 1)[:, -k][:, None]
-            row, column = np.nonzero(fits)
+            row, column = np.nonzero((score >= low[own][:, None]) & (score <= high[own][:, None]))
+            fits = (self.label[rows][column] == label[own][row]) == same
+            row, column = row[fits], column[fits]
             more.append((own[row], self.head[rows][column], score[row, column]))
         request, head, score = (np.concatenate(c) for c in zip(*more))
         order = np.lexsort((head, -score, request))
