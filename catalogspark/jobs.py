@@ -17,13 +17,20 @@ from catalogspark.operators import learning as M
 from catalogspark.operators import quality as Q
 from catalogspark.operators import reports as R
 from catalogspark.operators.adjusted import adjusted_product_ratings
+from catalogspark.operators.baskets import frequent_product_sets
 from catalogspark.operators.communities import similar_communities
+from catalogspark.operators.correlation import salesrank_review_correlation
+from catalogspark.operators.history import review_history_features
+from catalogspark.operators.shifts import product_rating_shifts
+from catalogspark.operators.titles import near_identical_titles
 from catalogspark.plans import load as L
+from catalogspark.plans import refresh as RF
 from catalogspark.plans import repair as RP
 from catalogspark.streaming import dump_files as SD
 from catalogspark.streaming import reviews as SR
 from catalogspark.streaming import sinks as ST
 from catalogspark.session import scratch_dir
+from catalogspark.sources.by_asin import write_by_asin
 from catalogspark.sources.tables import read_dump_lines, read_table, read_tables
 
 
@@ -275,6 +282,22 @@ def second_load_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
     return RP.second_load_conflicts(read_dump_lines(spark, root), read_tables(spark, root), scratch_dir(spark, "second-load"))
 
 
+def refresh_catalog_from_later_dump_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the stored dump, then bring the tables to the state of the later one and say what changed."""
+    out = scratch_dir(spark, "catalog-refreshed")
+    L.load_dump(spark, read_dump_lines(spark, root), out, strict=False)
+    return RF.refresh_tables(spark, _t(spark, root, "later_dump_lines"), out)
+
+
+def catalog_tables_by_asin_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the tables in asin order for lookups and list their files."""
+    return write_by_asin(spark, read_tables(spark, root), scratch_dir(spark, "by-asin"))
+
+
+def near_identical_titles_job(spark: SparkSession, root: str) -> DataFrame:
+    return near_identical_titles(_t(spark, root, "product"))
+
+
 # ---- the similar-product graph -----------------------------------------------------------------
 
 def _subject(spark: SparkSession, root: str) -> str | None:
@@ -361,6 +384,22 @@ def adjusted_product_ratings_job(spark: SparkSession, root: str) -> DataFrame:
     return adjusted_product_ratings(_t(spark, root, "reviews"))
 
 
+def review_history_features_job(spark: SparkSession, root: str) -> DataFrame:
+    return review_history_features(_t(spark, root, "reviews"))
+
+
+def product_rating_shifts_job(spark: SparkSession, root: str) -> DataFrame:
+    return product_rating_shifts(_t(spark, root, "reviews"))
+
+
+def frequent_product_sets_job(spark: SparkSession, root: str) -> DataFrame:
+    return frequent_product_sets(_t(spark, root, "reviews"))
+
+
+def salesrank_review_correlation_job(spark: SparkSession, root: str) -> DataFrame:
+    return salesrank_review_correlation(_t(spark, root, "product"), _t(spark, root, "reviews"))
+
+
 # ---- streaming ------------------------------------------------------------------------------
 
 def _stream_run(spark: SparkSession, label: str) -> tuple[str, str]:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalogspark.session import cut_lineage
+
 CHUNK_ROWS = 1 << 16
 
 
@@ -64,6 +66,21 @@ def dense_number(df: DataFrame, partition: list[str], order: str, name: str = "r
             .drop(chunk, "__offset", "__local"))
 
 
+def sums_before(df: DataFrame, order: list[str], value: str, name: str = "before") -> DataFrame:
+    """Add the sum of ``value`` over all rows that come earlier in the order of ``order``, whose values are unique.
+
+    Rows are dealt to tasks by ranges of the order.  Each task sums its own range, and
+    the sums of earlier ranges, one number a task, are added.
+    """
+    ranged = cut_lineage(df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()))
+    inside = Window.partitionBy("__range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("__range").agg(F.sum(value).alias("__sum")).select("__range", F.sum("__sum").over(earlier).alias("__offset"))
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    return (ranged.withColumn("__inside", F.sum(value).over(inside)).join(offsets, "__range")
+            .withColumn(name, zero("__inside") + zero("__offset")).drop("__range", "__inside", "__offset"))
+
+
 def index_keys(df: DataFrame, column: str, name: str = "index", buckets: int = 1024) -> DataFrame:
     """Give each distinct value of ``column`` a dense integer 0..n-1.
 
