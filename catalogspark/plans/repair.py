@@ -65,3 +65,17 @@ def second_load_conflicts(lines: DataFrame, stored: CatalogTables, out_root: str
     finally:
         parsed.unpersist()
     return reduce(DataFrame.unionByName, parts)
+
+
+REPAIR_CATALOG_TABLES_SQL = """
+WITH s AS (SELECT * FROM similars WHERE product_asin IN (SELECT asin FROM product)),
+r AS (SELECT * FROM reviews WHERE product_asin IN (SELECT asin FROM product)),
+l AS (SELECT * FROM products_per_category WHERE product_asin IN (SELECT asin FROM product) AND category_id IN (SELECT id FROM category)),
+t AS (
+    SELECT 'product' AS table_name, count(*) AS total, count(*) AS sound, count(DISTINCT asin) AS kept FROM product
+    UNION ALL SELECT 'similars', (SELECT count(*) FROM similars), count(*), count(DISTINCT (product_asin, similar_asin)) FROM s
+    UNION ALL SELECT 'reviews', (SELECT count(*) FROM reviews), count(*), count(DISTINCT id) FROM r
+    UNION ALL SELECT 'category', count(*), count(*), count(DISTINCT id) FROM category
+    UNION ALL SELECT 'products_per_category', (SELECT count(*) FROM products_per_category), count(*), count(DISTINCT (product_asin, category_id)) FROM l)
+SELECT table_name, kept, sound - kept AS repeated, total - sound AS orphaned FROM t
+"""

@@ -127,15 +127,18 @@ def test_similar_sets_match_brute_force(spark):
         near = set(sets[f"P{rng.randrange(p)}"]) if p and rng.random() < 0.6 else set()
         own = {c for c in near if rng.random() < 0.9} | {f"C{rng.randrange(400)}" for _ in range(rng.randint(0, 9))}
         sets[f"P{p}"] = own | {"H"}
-    want = {}
+    known = {}
     for a in sets:
         for b in sets:
-            similarity = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
-            if a < b and min(len(sets[a]), len(sets[b])) >= 5 and similarity >= 0.4:
-                want[a, b] = similarity
+            if a < b and min(len(sets[a]), len(sets[b])) >= 5:
+                known[a, b] = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    want = {pair: similarity for pair, similarity in known.items() if similarity >= 0.4}
     reviews = spark.createDataFrame([(p, c) for p, own in sets.items() for c in own], "product_asin string, id_client string")
     got = {(r.asin_a, r.asin_b): r.jaccard for r in X.similar_reviewer_sets(reviews, threshold=0.4, min_clients=5).collect()}
     assert got == want and len(want) > 20
+    want = {pair: similarity for pair, similarity in known.items() if similarity >= 0.2}
+    wide = X.similar_reviewer_sets(reviews, threshold=0.2, min_clients=5).collect()
+    assert {(r.asin_a, r.asin_b): r.jaccard for r in wide} == want
     named = spark.createDataFrame([(a, b) for a, b in want][:3], "product_asin string, similar_asin string")
     advice = C.similar_item_recommendations(reviews, named, per_product=2).collect()
     for r in advice:
@@ -152,3 +155,10 @@ def test_similar_sets_with_hot_customer_match_brute_force(spark):
     got = {(r.asin_a, r.asin_b): r.jaccard
            for r in X.similar_reviewer_sets(reviews, threshold=0.5, min_clients=5).collect()}
     assert got == {("P0", "P1"): 1.0}
+
+
+def test_a_customer_who_reviewed_everything_pairs_up_nothing(spark):
+    reviews = _made_up_members(spark)
+    members = reviews.select(reviews.product_asin.alias("asin"), "id_client").distinct()
+    sizes = members.groupBy("asin").count().withColumnRenamed("count", "clients")
+    assert X._rare_members(members, sizes, 0.2, 5).filter("id_client = 'H'").count() == 0

@@ -8,7 +8,8 @@ from catalogspark.operators import dump as D
 from catalogspark.plans import load as L
 from catalogspark.schema import SCHEMAS
 from catalogspark.sources.dump_text import read_dump
-from catalogspark.sources.tables import path_exists, read_table, read_tables, replace_table, write_table
+from catalogspark.schema import TABLE_NAMES
+from catalogspark.sources.tables import create_tables, path_exists, read_table, read_tables, replace_table, write_table
 from conftest import data_dir, rows_of
 from test_dump import MINI, mini_lines
 
@@ -154,3 +155,38 @@ def test_files_of_equal_name_in_two_folders(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len({r.file for r in got}) == 2 and len(got) == 800
     assert all(r.text == f"{r.file.split('/')[-2]}-{r.line_no - 1}" for r in got)
+
+
+def test_what_is_written_is_what_readers_see(spark, tmp_path):
+    root = str(tmp_path)
+    rows = [spark.createDataFrame([(a, None, None, 1)], SCHEMAS["product"]) for a in "ABCD"]
+    asins = lambda: sorted(r.asin for r in read_table(spark, root, "product").collect())
+    create_tables(spark, root)
+    assert all(read_table(spark, root, name).schema == SCHEMAS[name] and read_table(spark, root, name).isEmpty() for name in TABLE_NAMES)
+    write_table(rows[0], root, "product", "append")
+    create_tables(spark, root)
+    assert asins() == ["A"]
+    replace_table(rows[1], root, "product")
+    write_table(rows[2], root, "product")
+    assert asins() == ["C"]
+    write_table(rows[3], root, "product", "append")
+    assert asins() == ["C", "D"]
+
+
+def test_append_refuses_second_names_and_keeps_earlier_quarantine(spark, tmp_path):
+    root = str(tmp_path / "catalog")
+    L.load_dump(spark, mini_lines(spark), root, strict=True)
+    # A made-up dump that calls the stored category 10 by another name and the new category 99 by two.
+    update = """Id: 1
+ASIN: N000000001
+  title: New One
+  categories: 2
+   |Libri[10]|First[99]
+   |Books[10]|Second[99]
+"""
+    L.append_dump(spark, mini_lines(spark, update, "update.txt"), root)
+    names = {r.id: r.name for r in read_table(spark, root, "category").collect()}
+    assert names[10] == "Books" and names[99] == "First" and len(names) == read_table(spark, root, "category").count()
+    refused = {(r.file, r.line_no, r.reason) for r in spark.read.parquet(f"{root}/dump_rejects.parquet").collect()}
+    assert {("update.txt", 5, "second_category_name"), ("update.txt", 6, "second_category_name")} <= refused
+    assert any(r[0] == "mini.txt" for r in refused)

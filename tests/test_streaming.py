@@ -9,7 +9,9 @@ from catalogspark.schema import DUMP_LINES_SCHEMA, SCHEMAS
 from catalogspark.streaming import dump_files as SD
 from catalogspark.streaming import reviews as SR
 from catalogspark.streaming import sinks as ST
+from catalogspark.streaming.text_summary import text_catalog_summary
 from conftest import data_dir, duck, rows_of
+from dump_oracle import parse
 
 PARTS = 6
 
@@ -108,6 +110,14 @@ def test_category_coverage_before_any_review(spark, tmp_path):
     assert got.filter("reviewed > 0 OR reviews > 0").count() == 0
     assert got.count() == category.select("id").distinct().count()
 
+
+def test_category_coverage_while_no_reviewed_product_has_a_category(spark, tmp_path, split_reviews):
+    category = spark.createDataFrame([(1, "Books")], "id long, name string")
+    links = SR.category_links(category, spark.createDataFrame([("no such asin", 1)], "product_asin string, category_id long"))
+    out = run_twice(spark, tmp_path, split_reviews, lambda s, o, c: SR.category_coverage_deltas(s, links, o, c))
+    assert [tuple(r) for r in SR.category_coverage_over(spark, category, links, out).collect()] == [(1, 1, 0, 0)]
+
+
 def test_dump_files_stream(spark, tmp_path):
     """Two dump files landing one at a time; a restart must not append a file twice."""
     lines = pq.read_table(f"{data_dir('sf0.001')}/dump_lines.parquet").to_pylist()
@@ -127,6 +137,27 @@ def test_dump_files_stream(spark, tmp_path):
     assert reviews.count() == 2 * single["reviews"] == reviews.select("id").distinct().count()
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_text_summary_for_every_order_and_after_restarts(spark, tmp_path, order):
+    """Raw text files land one by one, and the job starts anew for each; the last file by name gives the details."""
+    rows = sorted(pq.read_table(f"{data_dir('sf0.001')}/dump_lines.parquet").to_pylist(), key=lambda r: r["line_no"])
+    later = [r["text"].replace("title: ", "title: New ") for r in rows[:400]]
+    texts = [[r["text"] for r in rows], later, later[:200]]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for k in order:
+        (landing / f"catalogue-{k}.txt").write_text("\n".join(t.replace("\n", " ") for t in texts[k]), newline="")
+        got = text_catalog_summary(spark, str(landing), str(tmp_path / "out"), str(tmp_path / "ckpt"), files_per_batch=1)
+    lines = [(f"catalogue-{k}.txt", i + 1, t) for k in range(3) for i, t in enumerate(texts[k])]
+    parsed = parse(lines)
+    want = {}
+    for asin, title, group, rank in parsed["product"]:
+        stars = [r[4] for r in parsed["reviews"] if r[1] == asin]
+        want[asin] = (title, group, rank, len(stars), sum(stars) / len(stars) if stars else None)
+    assert {r.asin: tuple(r)[1:] for r in got.collect()} == want
+    assert any((t or "").startswith("New ") for t, *_ in want.values())
+
+
 def test_dump_file_without_reviews_has_a_row_for_each_table(spark, tmp_path):
     # A made-up file with one bare product.
     lines = [(i, "c.txt", i + 1, t) for i, t in enumerate(["Id: 1", "ASIN: B000000009", "  title: Bare"])]
