@@ -122,14 +122,15 @@ class LanguageModel:
 def _predict(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = lowered(batch.column("text"))
+            text = batch.column("row").field("text")
+            data, offsets = lowered(text)
             name, score = np.full(batch.num_rows, UNKNOWN, object), np.zeros(batch.num_rows)
             model = shared.value
             for first, last in row_slices(offsets) if model.names else ():
                 own = offsets[first:last + 1]
                 best, sure = model.predict(data[own[0]:own[-1]], own - own[0])
                 name[first:last], score[first:last] = np.array(model.names, object)[best], sure
-            blank = ~pc.fill_null(pc.match_substring_regex(batch.column("text"), r"\p{L}"), False).to_numpy(zero_copy_only=False)
+            blank = ~pc.fill_null(pc.match_substring_regex(text, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             name[blank], score[blank] = UNKNOWN, 0.0
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(name, pa.string()), pa.array(score)], ["row", "lang_pred", "score"])
     return run
@@ -162,5 +163,5 @@ def predict_languages(docs: DataFrame, labelled: DataFrame, allowed: Column) ->
     for row in sample:
         samples.setdefault(row["lang"], []).append(row["text"])
     model = LanguageModel.of(samples) if samples else LanguageModel([], np.zeros(256, int), 1, np.zeros(0, np.int32), np.zeros(0, np.int32))
-    return (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
+    return (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
             .mapInArrow(_predict(docs.sparkSession.sparkContext.broadcast(model)), row_and(docs.schema, "lang_pred string, score double")))

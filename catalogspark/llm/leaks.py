@@ -182,7 +182,7 @@ def item_blocks(items: DataFrame) -> Iterator[ItemIndex]:
 def _search(shared, column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = lowered(batch.column("text"))
+            data, offsets = lowered(batch.column("row").field("text"))
             leaks: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for first, last in row_slices(offsets):
                 own = offsets[first:last + 1]
@@ -217,10 +217,10 @@ def with_leaks(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFr
     :return: ``row`` (a struct of the columns of ``docs``) and ``leaks``: item, edits, words of the
         item, first and end word of the stretch (words count from 0).
     """
-    out = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text"),
+    out = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                       F.array().cast(LEAKS).alias("leaks"))
     for block in item_blocks(items):
         out = (out.mapInArrow(_search(spark.sparkContext.broadcast(block), "more"),
-                              row_and(docs.schema, f"text string, leaks {LEAKS}, more {LEAKS}"))
-               .select("row", "text", F.concat("leaks", "more").alias("leaks")))
-    return out.select("row", "leaks")
+                              row_and(docs.schema, f"leaks {LEAKS}, more {LEAKS}"))
+               .select("row", F.concat("leaks", "more").alias("leaks")))
+    return out

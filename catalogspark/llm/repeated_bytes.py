@@ -14,9 +14,10 @@ from catalogspark.llm.texts import PrefixHash, mix, row_and, row_slices, utf8, w
 from catalogspark.session import cut_lineage
 
 LENGTH, GRAM = 400, 200
-PLACE_BITS = np.uint64(26)
+PLACE_BITS = np.uint64(32)
 LARGE_GROUP, FINE = 1000, 16
 PAIRS_AT_ONCE = 20_000
+STARTS_AT_ONCE, PIECE_BYTES = 100_000, 1 << 22
 
 
 def window_minimum(x: np.ndarray, width: int) -> np.ndarray:
@@ -144,8 +145,9 @@ def repeated_starts(data: np.ndarray, piece: np.ndarray, starts: np.ndarray, shi
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of chosen segments; those of large groups in finer pieces, dealt by what all windows of a piece share."""
     names = ["group", "anchor", "whole", "nth", "starts", "shift", "bytes"]
+    kinds = [pa.int64()] * 3 + [pa.int32()] * 3 + [pa.binary()]
     for batch in batches:
-        out = []
+        out, held = [], 0
         for packed, size, wanted in zip(*(batch.column(k).to_pylist() for k in ("packed", "size", "wanted"))):
             text = pa.decompress(packed, size, "zstd", asbytes=True)
             for w in wanted:
@@ -163,15 +165,26 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         digest = hashlib.blake2b(shared, digest_size=8, salt=(distance // FINE).to_bytes(4)).digest()
                         group = int.from_bytes(digest, "big", signed=True)
                     out.append((group, w["anchor"], w["whole"], nth, count, distance, text[begin:begin + count - 1 + LENGTH]))
-                    nth += count
+                    held, nth = held + len(out[-1][-1]), nth + count
+                    if held > PIECE_BYTES:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
+                        out, held = [], 0
         if out:
-            kinds = [pa.int64()] * 3 + [pa.int32()] * 3 + [pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Whole groups, as many at a time as have some window starts; a larger group stands alone."""
+    for table in whole_groups(batches, ["group"]):
+        group, starts = (table.column(k).to_numpy() for k in ("group", "starts"))
+        edge = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
+        for first, last in row_slices(np.concatenate([[0], np.cumsum(starts)])[edge], STARTS_AT_ONCE):
+            yield table.slice(edge[first], edge[last] - edge[first])
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ranges of starts, counted within their segment, whose windows stand in another segment too."""
-    for table in whole_groups(batches, ["group"]):
+    for table in _portions(batches):
         table = table.combine_chunks()
         group, nth, starts, shift = (table.column(k).to_numpy().astype(np.int64) for k in ("group", "nth", "starts", "shift"))
         data, offsets = _binary(table.column("bytes").combine_chunks())
@@ -196,7 +209,7 @@ def _binary(column) -> tuple[np.ndarray, np.ndarray]:
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as compressed bytes: they travel twice."""
-    for batch in batches:
+    for batch in (whole.slice(first, 1000) for whole in batches for first in range(0, whole.num_rows, 1000)):
         raw = [(x.as_py() or "").encode(errors="surrogatepass") for x in batch.column("text")]
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(k) for k in ("row", "place", "version")), pa.array([len(x) for x in raw], pa.int64()),

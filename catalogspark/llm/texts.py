@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql.types import StructField, StructType
 
 BASE = 0x9E3779B97F4A7C15
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _tables: dict[str, np.ndarray] = {}
 
 WORD_BYTES = np.zeros(256, bool)

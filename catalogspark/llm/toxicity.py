@@ -134,9 +134,10 @@ def train_model(texts: list[str], toxic: np.ndarray, seed: int = 7) -> ToxicityM
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, allowed: Column) -> DataFrame:
-    """At most 1000 toxic and 2000 clean labelled texts, chosen by a hash of their id."""
+    """At most 1000 toxic and 2000 clean labelled texts of up to 10,000 characters, chosen by a hash of their id."""
+    short = docs.filter(F.length("text") <= SAMPLE_CHARS).select("doc_id")
     known = (labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-             .filter(allowed))
+             .filter(allowed).join(short, "doc_id", "left_semi"))
     chosen = [known.filter(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
               for t, n in ((1, SAMPLE_TOXIC), (0, SAMPLE_CLEAN))]
     return (docs.filter(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text")
@@ -160,7 +161,7 @@ def fit_model(sample: DataFrame) -> ToxicityModel | None:
 def _scorer(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = lowered(batch.column("text"))
+            data, offsets = lowered(batch.column("row").field("text"))
             score = np.zeros(batch.num_rows)
             for first, last in row_slices(offsets):
                 own = offsets[first:last + 1]
@@ -194,5 +195,5 @@ def score_toxicity(docs: DataFrame, texts: DataFrame, labels: DataFrame, allowed
     """
     model = fit_model(labelled_sample(texts, labels, allowed))
     shared = docs.sparkSession.sparkContext.broadcast(model) if model else None
-    return (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
+    return (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
             .mapInArrow(_scorer(shared), row_and(docs.schema, "score double")))
