@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogspark.session import cut_lineage
+from catalogspark.session import cut_lineage, release
 
 CHECKPOINT_EVERY = 4
 
@@ -81,6 +81,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
     both = cut_lineage(edges.select("src", "dst").union(edges.select("dst", "src")).toDF("a", "b").distinct())
     labels = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b"))
                          .select("node", F.least("node", "b").alias("label")))
+    last = labels
     while True:
         own = labels.select("node", "label", F.col("label").alias("old"))
         offered = (both.join(labels, both["b"] == labels["node"])
@@ -89,8 +90,10 @@ def component_labels(edges: DataFrame) -> DataFrame:
         jumped = (lowered.alias("x").join(lowered.alias("y"), F.col("x.label") == F.col("y.node"), "left")
                   .select(F.col("x.node").alias("node"), F.least("x.label", "y.label").alias("label"), "x.old"))
         jumped = cut_lineage(jumped)
-        labels = jumped.select("node", "label")
+        release(last)
+        last, labels = jumped, jumped.select("node", "label")
         if jumped.filter("label != old").isEmpty():
+            release(both)
             return labels
 
 
