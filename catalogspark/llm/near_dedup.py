@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from catalogspark.llm.texts import lowered, mix, row_slices, shingles, whole_groups, words
 from catalogspark.operators.graph import component_labels
-from catalogspark.session import cut_lineage
+from catalogspark.session import cut_lineage, release
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -23,6 +23,7 @@ SLACK = 0.12
 #: From this estimate on a pair is as good as any other; the one with the smaller id is taken, so that bands agree.
 SURE = 0.92
 STEP = np.uint64(0xD1B54A32D192ED03)
+SLOT_BITS = 18
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -229,40 +230,59 @@ def _verified_links(items: DataFrame, links: DataFrame) -> DataFrame:
                        .mapInArrow(_verified, "a long, b long"))
 
 
-def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each shingle of a document; the second and later ones of a kind count as kinds of their own."""
+def _kinds(packed: bytes) -> np.ndarray:
+    """A text's shingles, each a kind of its own: the second and later ones of a kind count as others."""
+    item = np.frombuffer(packed, np.uint32)
+    again = np.arange(len(item)) - np.searchsorted(item, item, "left")
+    return mix(item.astype(np.uint64) + again.astype(np.uint64) * STEP)
+
+
+def _slot(kind: np.ndarray) -> np.ndarray:
+    return (kind >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(1 << SLOT_BITS, np.int64)
     for batch in batches:
-        for doc, group, packed in zip(*(batch.column(k) for k in ("doc_id", "class_id", "items"))):
-            item = np.frombuffer(packed.as_py(), np.uint32)
-            again = np.arange(len(item)) - np.searchsorted(item, item, "left")
-            member = mix(item.astype(np.uint64) + again.astype(np.uint64) * STEP)
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(np.full(len(item), x, np.int64)) for x in (doc.as_py(), group.as_py(), len(item))), pa.array(member.view(np.int64))],
-                ["doc_id", "class_id", "size", "member"])
+        for packed in batch.column("items"):
+            np.add.at(total, _slot(_kinds(packed.as_py())), 1)
+    found = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(total[found])], ["slot", "n"])
+
+
+def _rarest(counts):
+    """The first fifth of each text's shingles in an order common to all texts, about the rarest first."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = [np.zeros((5, 0), np.int64)]
+            for doc, group, packed in zip(*(batch.column(k) for k in ("doc_id", "class_id", "items"))):
+                kind = _kinds(packed.as_py())
+                order = np.lexsort((kind, counts.value[_slot(kind)]))[:int((1 - SIMILARITY + 1e-9) * len(kind)) + 1]
+                same = [np.full(len(order), x, np.int64) for x in (doc.as_py(), group.as_py(), len(kind))]
+                out.append(np.stack([*same, np.arange(len(order)), kind[order].view(np.int64)]))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(out, 1)], ["doc_id", "class_id", "size", "before", "member"])
+    return run
 
 
 def links_between(items: DataFrame, groups: DataFrame) -> DataFrame:
     """Every pair of documents in different groups that may be similar; none is missed.
 
-    Each text's shingles stand in one order, rarest first.  What two texts hold
-    before their first common shingle is not shared, so texts of similarity s
-    find that shingle after at most a (1 - s) of either, and after at most a
-    (1 - s) / (1 + s) of one of them.  Copies that differ in words of their own
+    Each text's shingles stand in one order, about the rarest first: they are counted
+    in a table of fixed size, where some share a place.  What two texts hold before
+    their first common shingle is not shared, so texts of similarity s find that
+    shingle after at most a (1 - s) of either, and after at most a (1 - s) / (1 + s)
+    of one of them.  So only the first fifth of each text's shingles travels.  Copies that differ in words of their own
     hold these first and do not meet each other.  Of the texts that share a
     shingle, those in its commonest group are only compared with the others.
 
     :param items: see :func:`shingle_sets`.
     :param groups: ``doc_id``, ``class_id``; a row for each document to compare.
     """
-    member = (items.join(groups, "doc_id").select("doc_id", "class_id", "items")
-              .mapInArrow(_members, "doc_id long, class_id long, size long, member long"))
-    shared = member.groupBy("member").agg(F.count("*").alias("n")).filter("n > 1")
-    rare = (member.join(shared, "member").groupBy("doc_id", "class_id", "size")
-            .agg(F.array_sort(F.collect_list(F.struct("n", "member"))).alias("common"))
-            .select("doc_id", "class_id", "size", (F.col("size") - F.size("common")).alias("own"), F.posexplode("common").alias("place", "common"))
-            .select("doc_id", "class_id", "size", (F.col("own") + F.col("place")).alias("before"), "common.member")
-            .filter(F.col("before") <= F.lit(1 - SIMILARITY + 1e-9) * F.col("size")))
-    rare = cut_lineage(rare)
+    slots = items.mapInArrow(_counted, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    counts[slots["slot"]] = slots["n"]
+    rare = cut_lineage(items.join(groups, "doc_id").select("doc_id", "class_id", "items").mapInArrow(
+        _rarest(items.sparkSession.sparkContext.broadcast(counts)), "doc_id long, class_id long, size long, before long, member long"))
     main = (rare.groupBy("member", "class_id").agg(F.count("*").alias("n"))
             .groupBy("member").agg(F.max(F.struct("n", "class_id"))["class_id"].alias("main"), F.count("*").alias("classes"))
             .filter("classes > 1").select("member", "main"))
@@ -313,6 +333,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     more = _verified_links(items, cut_lineage(links_between(items, apart)))
     of = {end: apart.select(F.col("doc_id").alias(end), F.col("class_id").alias(name)) for end, name in (("a", "src"), ("b", "dst"))}
     merged = component_labels(more.join(of["a"], "a").join(of["b"], "b")).toDF("class_id", "merged")
+    release(links, items, sure, apart, more)
     label = (signed.select("doc_id", "same").join(alike, "same")
              .join(classes.withColumnRenamed("doc_id", "head"), "head", "left")
              .withColumn("class_id", F.coalesce("class_id", "head")).join(merged, "class_id", "left")
