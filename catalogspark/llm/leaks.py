@@ -199,10 +199,10 @@ def with_leaks(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFr
     """Give each document the benchmark items it holds.
 
     An item is held if some stretch of the document turns into it by editing at
-    most a fifth of its words.  Candidates come from random walks over the words:
-    windows of the item's size are compared on a few sampled positions of their
-    walks, from every offset and in four rounds, and every candidate is then
-    checked by its exact edit distance.
+    most a fifth of its words.  An item is cut into one piece more than it may have edited
+    words, so every copy within the limit holds a piece unchanged.  Places that share a
+    piece and enough words with an item are then checked by their exact edit
+    distance, so no copy within the limit is missed.
 
     Documents are read once and never shuffled.  The benchmark goes to the tasks
     in blocks of at most two million words; more blocks mean more passes.
