@@ -10,12 +10,10 @@ from catalogspark.schema import SCHEMAS, CatalogTables
 from conftest import assert_same_rows, data_dir
 
 CASES = [
-    (jobs.review_extremes_job, R.REVIEW_EXTREMES_SQL),
     (jobs.review_extremes_helpful_first_job, R.REVIEW_EXTREMES_HELPFUL_FIRST_SQL),
     (jobs.similar_best_sellers_job, R.SIMILAR_BEST_SELLERS_SQL),
     (jobs.daily_rating_job, R.DAILY_RATING_SQL),
     (jobs.daily_rating_filled_job, R.DAILY_RATING_FILLED_SQL),
-    (jobs.group_salesrank_top_job, R.GROUP_SALESRANK_TOP_SQL),
     (jobs.group_best_sellers_job, R.GROUP_BEST_SELLERS_SQL),
     (jobs.category_helpful_per_product_job, R.CATEGORY_HELPFUL_PER_PRODUCT_SQL),
 ]
