@@ -23,7 +23,7 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements whose content is never part of an article.
-DROPPED = frozenset("""aside button canvas datalist dialog footer form head iframe input label math menu nav noscript object option
+DROPPED = frozenset("""annotation aside button canvas datalist dialog footer head iframe input label menu nav noscript object option
     script select style svg template textarea title audio video""".split())
 #: Words in a class, id or role that mark everything around an article.
 AROUND = frozenset("""ad ads adsense advert advertisement adverts advertising alert author-bio banner breadcrumb breadcrumbs comment comments consent
@@ -59,8 +59,8 @@ class _Element(NamedTuple):
 def _element(above: _Element, tag: str, attributes: str) -> _Element:
     """An element below ``above``; its path ends in two bits that tell articles and main parts.
 
-    ``around`` is 0, or for an element with a listed name the share of the page's
-    text from which on it is not what its name says.  "has-sidebar" may well hold
+    ``around`` is 0, or for a form or an element with a listed name the share of the
+    page's text from which on it is not what its name says.  Some sites put a form around the whole page.  "has-sidebar" may well hold
     the article, "sidebar-left" hardly, and comments only if there is nothing else.
     """
     attrs = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
@@ -72,6 +72,8 @@ def _element(above: _Element, tag: str, attributes: str) -> _Element:
     around = 0.0
     if listed and tag not in EXEMPT:
         around = 0.5 if not heads else SHARE if heads.isdisjoint(READERS) else 1.0
+    elif tag == "form":
+        around = SHARE
     path = above.path
     if tag in CONTAINERS:
         kind = re.sub(r"[\d_-]+", "", ".".join(sorted(attrs.get("class", "").lower().split())))

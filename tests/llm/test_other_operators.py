@@ -66,6 +66,17 @@ def test_a_name_alone_does_not_remove_the_article():
         assert article_text(text_blocks(page), None) == long.strip(), page
 
 
+def test_a_form_around_the_page_and_formulas_stay():
+    long, short = "The article has many words. " * 9, "Your name and a few words"
+    form = f'<form action="/send"><p>{short}</p><input name="q"><button>Send</button></form>'
+    for inner in (f"<article>{long}</article>", f"<div>{long}</div>"):
+        assert article_text(text_blocks(f'<body><form id="aspnetForm">{inner}</form></body>'), None) == long.strip()
+        assert article_text(text_blocks(f"<body>{inner}{form}</body>"), None) == long.strip()
+    assert article_text(text_blocks(f"<article>{long}{form}</article>"), None) == long.strip()
+    formula = "<math><mi>a</mi><mo>=</mo><mn>2</mn><annotation>a=2</annotation></math>"
+    assert article_text(text_blocks(f"<article><p>{long} {formula}</p></article>"), None) == f"{long}a=2"
+
+
 def test_no_part_of_an_article_is_lost():
     long, lead = "The article has many words. " * 9, "It starts with a lead."
     parted = text_blocks(f'<div class="page"><div class="lead">{lead}</div><div class="text">{long}</div></div>')
