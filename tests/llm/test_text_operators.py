@@ -172,6 +172,23 @@ def test_short_items_are_found_at_the_limit_of_edits():
         assert {r for r, item, *_ in leaks_in(index, texts) if r == item} == set(range(100))
 
 
+def test_walks_find_copies_at_the_limit_of_edits():
+    rng = random.Random(12)
+    for size in (8, 10, 14, 15, 19, 25, 40, 80):
+        edits = int(leaks.allowed_edits(size))
+        items = [made_up(rng, size, "abcdefghij").replace(".", "") for _ in range(500)]
+        index = leaks.ItemIndex.of(list(range(500)), items)
+        texts = []
+        for i, item in enumerate(items):
+            words = item.split()
+            places = rng.sample(range(size), edits) if i % 2 else [(k + 1) * size // (edits + 1) for k in range(edits)]
+            for k in places:
+                words[k] = rng.choice(["", "changed", words[k] + " more"])
+            texts.append(f"{made_up(rng, 9)} {' '.join(words)} {made_up(rng, 9)}")
+        found = {r for r, item, *_ in leaks_in(index, texts) if r == item}
+        assert len(found) >= 495, size
+
+
 def test_texts_without_spaces_are_read_by_character():
     # Made-up lines in Chinese, Japanese and Thai.
     chinese, japanese, thai = "今天的天气非常好我们去公园。", "「昨日は雨が降っていました。」", "วันนี้อากาศดีมากเราไปสวน"
