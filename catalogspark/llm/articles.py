@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -14,9 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogspark.llm.texts import row_and
+from catalogspark.session import cut_lineage
 
 BROADCAST_HOSTS = 200_000
 SHARE = 0.85
+#: A place surrounds the articles of a host if it stands on this many different pages and this share of all pages,
+MIN_PAGES = 3
+PAGE_SHARE = 0.1
+#: and either says the same everywhere or consists of links to this share.
+LINK_SHARE = 2 / 3
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
@@ -42,7 +49,7 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 #: Their content is text, whatever tags it seems to hold.
 RAW = {tag: re.compile(f"</{tag}[^>]*>", re.I) for tag in ("script", "style", "textarea", "title", "noscript", "iframe", "template")}
-CONTAINERS = {"article": 2, "main": 1, "html": 0, "body": 0, "section": 0, "div": 0, "td": 0, "center": 0}
+CONTAINERS = {"article": 2, "main": 1, "html": 0, "body": 0, "section": 0, "div": 0, "td": 0, "center": 0, "ul": 0, "ol": 0}
 
 
 class _Element(NamedTuple):
@@ -53,6 +60,7 @@ class _Element(NamedTuple):
     heading: bool
     own: bool
     around: float
+    linked: bool
 
 
 @lru_cache(100_000)
@@ -80,10 +88,22 @@ def _element(above: _Element, tag: str, attributes: str) -> _Element:
         digest = hashlib.blake2b(f"{above.path}>{tag}.{kind}".encode(errors="replace"), digest_size=8).digest()
         path = int.from_bytes(digest, "big", signed=True) & ~3 | CONTAINERS[tag]
     return _Element(tag, path, gone, above.headed or tag == "header", above.heading or tag in HEADINGS,
-                    tag in ("article", "main") and not gone and not listed, around)
+                    tag in ("article", "main") and not gone and not listed, around, above.linked or tag == "a")
 
 
-TOP = _Element("", 0, False, False, False, False, 0.0)
+TOP = _Element("", 0, False, False, False, False, 0.0, False)
+
+
+class Block(NamedTuple):
+    """A block of text: the paths of the containers around it, outermost first, and where on the page it stands.
+
+    A place is a path that also counts like containers side by side.  It is
+    0 inside an article or main element, whose text needs no vote.
+    """
+    paths: tuple[int, ...]
+    text: str
+    place: int
+    linked: float
 
 
 class _Place(NamedTuple):
@@ -92,17 +112,17 @@ class _Place(NamedTuple):
     clear: bool
 
 
-def surroundings(named: list[tuple[float, bool, bool]], parts: list[tuple[_Place, str]]) -> set[int]:
+def surroundings(named: list[tuple[float, bool, bool]], parts: list[tuple[_Place, str, bool]]) -> set[int]:
     """Which of the elements with a listed name do not hold the article.
 
     One inside an article or main element is measured by the text in there.  One
     outside can only hold the article if no such element beside it has text.
 
     :param named: ``around`` of each, whether an article or main element is inside, and whether it is in a clear place.
-    :param parts: the place of each piece of text, and the text.
+    :param parts: the place of each piece of text, the text, and whether it is a link.
     """
     size, total, clear = [0] * len(named), 0, 0
-    for place, text in parts:
+    for place, text, _ in parts:
         n = len(text.strip())
         total += n
         clear += n * place.clear
@@ -112,15 +132,16 @@ def surroundings(named: list[tuple[float, bool, bool]], parts: list[tuple[_Place
             if (size[k] < share * clear if inside else clear or not (holds or size[k] >= share * total))}
 
 
-def text_blocks(html: str | None) -> list[tuple[tuple[int, ...], str]]:
-    """(paths of the containers around it, outermost first; text) of every block that may belong to an article."""
+def text_blocks(html: str | None) -> list[Block]:
+    """Every block of text that may belong to an article."""
     html = html or ""
     open_, places, named = [TOP], [_Place((), False)], []
+    spots, like = [1], Counter()
     blocks, text, at = [], [], 0
 
     def flush():
         if text:
-            blocks.append((tuple(dict.fromkeys(x.path for x in open_)), text.copy()))
+            blocks.append((tuple(dict.fromkeys(x.path for x in open_)), spots[-1], text.copy()))
             text.clear()
 
     def close(tags, within=()):
@@ -128,7 +149,7 @@ def text_blocks(html: str | None) -> list[tuple[tuple[int, ...], str]]:
             if open_[i].tag in tags:
                 if any(x.tag in BLOCKS for x in open_[i:]):
                     flush()
-                del open_[i:], places[i:]
+                del open_[i:], places[i:], spots[i:]
                 return
             if open_[i].tag in within:
                 return
@@ -136,7 +157,7 @@ def text_blocks(html: str | None) -> list[tuple[tuple[int, ...], str]]:
     def add(part):
         top = open_[-1]
         if part and not top.gone and (top.heading or not top.headed):
-            text.append((places[-1], part))
+            text.append((places[-1], part, top.linked))
 
     while found := TAG.search(html, at):
         add(html[at:found.start()])
@@ -167,54 +188,118 @@ def text_blocks(html: str | None) -> list[tuple[tuple[int, ...], str]]:
                 named.append((open_[-1].around, False, place.clear))
                 place = _Place((*place.named, len(named) - 1), place.clear)
             places.append(place)
+            spot = spots[-1]
+            if open_[-1].own:
+                spot = 0
+            elif spot and tag in CONTAINERS:
+                key = spot, open_[-1].path
+                like[key] += 1
+                spot = ((spot * 1_000_003 ^ open_[-1].path) * 1_000_003 + like[key]) % (1 << 63) or 1
+            spots.append(spot)
     add(html[at:])
     flush()
-    gone = surroundings(named, [part for _, parts in blocks for part in parts]) if named else set()
-    joined = ((path, " ".join(unescape("".join(x for place, x in parts if gone.isdisjoint(place.named))).split())) for path, parts in blocks)
-    return [(path, x) for path, x in joined if x]
-
-
-def held(blocks: list[tuple[tuple[int, ...], str]], path: int | None) -> bool:
+    gone = surroundings(named, [part for _, _, parts in blocks for part in parts]) if named else set()
+    found = []
+    for paths, spot, parts in blocks:
+        parts = [x for x in parts if gone.isdisjoint(x[0].named)]
+        joined = " ".join(unescape("".join(x for _, x, _ in parts)).split())
+        if joined:
+            sizes = [(len(x.strip()), linked) for _, x, linked in parts]
+            found.append(Block(paths, joined, spot, sum(n for n, linked in sizes if linked) / max(1, sum(n for n, _ in sizes))))
+    return found
+
+
+def held(blocks: list[Block], path: int | None) -> bool:
     """Whether nearly all of the text is under ``path``."""
-    return sum(len(text) for around, text in blocks if path in around) >= SHARE * sum(len(text) for _, text in blocks)
+    return sum(len(b.text) for b in blocks if path in b.paths) >= SHARE * sum(len(b.text) for b in blocks)
 
 
-def main_container(blocks: list[tuple[tuple[int, ...], str]]) -> int | None:
+def main_container(blocks: list[Block]) -> int | None:
     """The outermost article that holds nearly all of the text, else such a main part, else the whole page."""
-    depth = {p: d for path, _ in blocks for d, p in enumerate(path)}
+    depth = {p: d for b in blocks for d, p in enumerate(b.paths)}
     fit = [p for p in depth if p == TOP.path or p & 3 and held(blocks, p)]
     return max(fit, key=lambda p: (p & 3, -depth[p], p)) if fit else None
 
 
-def article_text(blocks: list[tuple[tuple[int, ...], str]], agreed: int | None) -> str:
-    """The text under the host's path, or under the page's own where that lacks much of the text."""
+def article_text(blocks: list[Block], agreed: int | None, around: Collection[int] = ()) -> str:
+    """The text under the host's path, or under the page's own where that lacks much of the text.
+
+    :param around: places that surround the articles of the host; they count only if there is other text.
+    """
+    blocks = [b for b in blocks if b.place not in around] or blocks
     if not held(blocks, agreed):
         agreed = main_container(blocks)
-    return "\n".join(text for path, text in blocks if agreed in path)
+    return "\n".join(b.text for b in blocks if agreed in b.paths)
+
+
+def _digest(texts: list[str]) -> int:
+    return int.from_bytes(hashlib.blake2b("\n".join(texts).encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def page_votes(html: str | None) -> Iterator[tuple[int, bool, int, float, int, int, int]]:
+    """What a page tells about its host: its main container, and each place outside an article or main element.
+
+    :return: path or place, whether it is the main container, characters, those in links, digest of
+        what it says, characters and digest of the page.
+    """
+    blocks = text_blocks(html)
+    if blocks:
+        whole, page = sum(len(b.text) for b in blocks), _digest([b.text for b in blocks])
+        yield main_container(blocks), True, whole, 0.0, 0, whole, page
+        for place in {b.place for b in blocks if b.place}:
+            own = [b for b in blocks if b.place == place]
+            yield (place, False, sum(len(b.text) for b in own), sum(len(b.text) * b.linked for b in own), _digest([b.text for b in own]),
+                   whole, page)
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        chosen = [main_container(text_blocks(html.as_py())) for html in batch.column("html")]
-        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(chosen, pa.int64())], ["host", "path"])
+        votes = [(host, *vote) for host, html in zip(batch.column("host").to_pylist(), batch.column("html")) for vote in page_votes(html.as_py())]
+        types = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.float64(), pa.int64(), pa.int64(), pa.int64()]
+        columns = zip(*votes) if votes else [[] for _ in types]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["host", "key", "main", "chars", "linked", "says", "whole", "page"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        text = [article_text(text_blocks(html.as_py()), path.as_py()) for html, path in zip(batch.column("html"), batch.column("path"))]
+        text = [article_text(text_blocks(html.as_py()), path.as_py(), frozenset(around.as_py() or ()))
+                for html, path, around in zip(batch.column("html"), batch.column("path"), batch.column("around"))]
         yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(text, pa.string())], ["row", "article"])
 
 
+def host_votes(hosted: DataFrame) -> DataFrame:
+    """Where the articles of each host stand: the path of its main container, and the places around them.
+
+    :param hosted: ``host``, ``html``.
+    :return: ``host``, ``path``, ``around`` (an array, NULL if there are none).
+    """
+    votes = cut_lineage(
+        hosted.select("host", "html")
+        .mapInArrow(_votes, "host long, key long, main boolean, chars long, linked double, says long, whole long, page long")
+        .groupBy("host", "key", "main")
+        .agg(F.count("*").alias("pages"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked"), F.sum("whole").alias("whole"),
+             (F.min("says") == F.max("says")).alias("same"),
+             # 64 bits, one set by each page's digest: at least as many different pages as bits
+             F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(pmod(page, 64)))"))).alias("different")))
+    hosts = votes.filter("main").groupBy("host").agg(F.max(F.struct("pages", "key")).alias("best"), F.sum("pages").alias("all_pages"))
+    surrounds = (F.col("same") & (2 * F.col("chars") < F.col("whole"))) | (F.col("linked") >= LINK_SHARE * F.col("chars"))
+    around = (votes.filter(~F.col("main") & (F.col("different") >= MIN_PAGES) & surrounds).join(hosts, "host")
+              .filter(F.col("pages") >= PAGE_SHARE * F.col("all_pages")).groupBy("host").agg(F.collect_list("key").alias("around")))
+    return hosts.join(around, "host", "left").select("host", F.col("best.key").alias("path"), "around")
+
+
 def extract_articles(pages: DataFrame) -> DataFrame:
     """The text of each page's article, without anything around it.
 
     Menus, headers, footers, side columns, notices, adverts, forms, scripts and
     reader comments are known by their element or by a word in their class, id or
     role.  Such a word does not count on an element that holds the page's only
-    article or main part, or most of its text.  Of what is left, each page votes for the article or main
-    part that holds nearly all text, described by the tags and classes on the way to
-    it, without numbers, or for the whole page if there is none.  The path with most
-    votes of a host is then read on all its pages where it holds nearly all text.
+    article or main part, or most of its text.  The pages of a host then vote, by
+    the tags and classes on the way to each container, without numbers.  Outside article
+    and main elements, a container goes if it says the same on all its pages or holds
+    little but links, as menus and footers do whatever their names.  Of what is left, the article
+    or main part that holds nearly all text on most pages is read on all pages where it
+    holds nearly all text, or the whole page if there is none.
 
     White space inside a block becomes one space, blocks are joined by line breaks.
     A NULL or empty page gives an empty text.  Pages with a NULL or broken address
@@ -226,9 +311,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     host = F.xxhash64(F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit("")))
     kept = [F.col(f"`{c}`") for c in pages.columns if c != "html"]
     hosted = pages.select(F.struct(*kept).alias("row"), host.alias("host"), "html")
-    votes = (hosted.select("host", "html").mapInArrow(_votes, "host long, path long").filter("path is not null")
-             .groupBy("host", "path").agg(F.count("*").alias("votes"))
-             .groupBy("host").agg(F.max(F.struct("votes", "path")).alias("best")).select("host", F.col("best.path").alias("path"))).persist()
+    votes = cut_lineage(host_votes(hosted))
     agreed = F.broadcast(votes) if votes.count() <= BROADCAST_HOSTS else votes
-    return hosted.join(agreed, "host", "left").select("row", "html", "path").mapInArrow(
+    return hosted.join(agreed, "host", "left").select("row", "html", "path", "around").mapInArrow(
         _texts, row_and(pages.select(*kept).schema, "article string"))

@@ -86,6 +86,32 @@ def test_no_part_of_an_article_is_lost():
     assert article_text(other, usual) == f"{lead}\n{long.strip()}"
 
 
+def test_hosts_tell_what_surrounds_their_articles(spark):
+    # Made-up hosts without telling element or class names: a menu, links that differ by page, and a line at the bottom.
+    def page(host, i):
+        text = f"<p>Story {i} of {host} has many words of its own.</p><p>It ends {'so ' * i}here.</p>"
+        menu, more = '<a href="/">Start</a> | <a href="/all">All stories</a>', f'<ul><li><a href="/{i + 1}">Story {i + 1}</a></ul>'
+        if host == "plain":
+            return f"<body><div>{menu}</div><div>{text}</div><div>{more}</div><div>Made by us in 2001.</div></body>"
+        return f'<body><div class="a1">{menu}</div><div class="b"><div class="c{i}">{text}</div>{more}</div><div class="a2">Made by us in 2001.</div></body>'
+
+    def story(host, i):
+        return f"Story {i} of {host} has many words of its own.\nIt ends {'so ' * i}here."
+
+    rows = [(h, i, f"https://{h}.example.com/{i}", page(h, i)) for h in ("plain", "named") for i in range(8)]
+    # One page stored five times says nothing about its host, and neither do two pages.
+    rows += [("copies", 1, "https://copies.example.com/1", "<div>Always the same.</div><div>And more.</div>")] * 5
+    rows += [("two", i, f"https://two.example.com/{i}", f"<div>Both say this.</div><p>Page {i}.</p>") for i in range(2)]
+    rows += [("links", i, f"https://links.example.com/{i}", f'<div><a href="/{i}">Only link {i}</a></div>') for i in range(4)]
+    rows += [("none", 0, None, None)]
+    got = {(r.site, r.i): r.article for r in extract_articles(spark.createDataFrame(rows, "site string, i int, url string, html string").repartition(3))
+           .select("row.site", "row.i", "article").collect()}
+    assert all(got[h, i] == story(h, i) for h in ("plain", "named") for i in range(8))
+    assert got["copies", 1] == "Always the same.\nAnd more." and got["two", 1] == "Both say this.\nPage 1."
+    assert got["links", 2] == "Only link 2" and got["none", 0] == ""
+    assert extract_articles(spark.createDataFrame([], "url string, html string")).count() == 0
+
+
 def test_chat_layouts_give_the_same_turns():
     want = [("user", "q"), ("assistant", "a")]
     for record in ({"prompt": "q", "completion": "a"}, {"instruction": "q", "input": "", "output": "a"},
