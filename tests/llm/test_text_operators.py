@@ -51,6 +51,53 @@ def test_mix_reaches_each_target(spark):
     assert Counter(got) == Counter(again)
 
 
+def shared_out(sizes, weights, share, cap):
+    """Targets by source, worked out one full source after another."""
+    order = [*sorted(x for x in sizes if x is not None), *[x for x in sizes if x is None]]
+    weight = {x: weights[i % len(weights)] for i, x in enumerate(order)}
+    target, left = {}, share * sum(sizes.values())
+    while weight:
+        part = {x: left * w / sum(weight.values()) for x, w in weight.items()}
+        full = [x for x in part if part[x] > cap * sizes[x]] or list(part)
+        for x in full:
+            target[x] = min(part[x], cap * sizes[x])
+            del weight[x]
+        left = share * sum(sizes.values()) - sum(target.values())
+    return target
+
+
+def test_mix_targets_follow_the_weights(spark):
+    rng = random.Random(7)
+    for sources in ("abcdef", "aaaaaaaaaaaab", "éZaz"):
+        rows = [(i, "word " * rng.randint(0, 40), None, rng.choice([*sources, None])) for i in range(300)]
+        got = {r.source: (r.source_size, r.target) for r in mix_sources(frame(spark, rows), [3.0, 1.0, 2.0], 1.5).collect()}
+        want = shared_out({x: size for x, (size, _) in got.items()}, [3.0, 1.0, 2.0], 1.5, 2.0)
+        assert {x: t for x, (_, t) in got.items()} == pytest.approx(want)
+
+
+def test_repeated_units_match_brute_force(spark):
+    rng = random.Random(8)
+    pool = [[made_up(rng, 1, "abcdefgh").strip(".") for _ in range(rng.randint(1, 14))] for _ in range(60)]
+    lines = {i: [rng.choice(pool) if rng.random() < 0.4 else [made_up(rng, 1).strip(".") for _ in range(rng.randint(1, 12))]
+                 for _ in range(rng.randint(0, 25))] for i in range(80)}
+    # One text is longer than the pieces in which texts are read.
+    lines[40] = [[f"w{rng.randrange(10 ** 9)}" for _ in range(10)] for _ in range(3000)] + pool
+    keys, first = {}, {}
+    for i, own in lines.items():
+        for k in range(len(own)):
+            back = next((j for j in range(k, -1, -1) if sum(map(len, own[j:k + 1])) >= 8), None)
+            if back is not None:
+                keys[i, k] = tuple(w for line in own[back:k + 1] for w in line)
+                first.setdefault(keys[i, k], (i, k))
+    out = remove_repeated_units(frame(spark, [(i, "\n".join(map(" ".join, own)), None, None) for i, own in lines.items()]))
+    removed = 0
+    for r in out.select("doc_id", "text", "removed_spans").collect():
+        kept = [line for k, line in enumerate(lines[r.doc_id]) if first.get(keys.get((r.doc_id, k)), (r.doc_id, k)) == (r.doc_id, k)]
+        assert r.text.split() == [w for line in kept for w in line], r.doc_id
+        removed += len(r.removed_spans)
+    assert removed > 100
+
+
 def test_repeated_units_keep_the_first(spark):
     rng = random.Random(2)
     shared = "This passage, made up for a test, stands in several documents. It is short. It has one more long sentence that ends here."
