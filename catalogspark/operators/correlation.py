@@ -24,12 +24,14 @@ def _with_rank(products: DataFrame, column: str) -> DataFrame:
 def _rank_correlation(products: DataFrame, column: str, name: str) -> DataFrame:
     ranked = cut_lineage(_with_rank(_with_rank(products.select("product_group", "salesrank", column), "salesrank"), column))
     # Ranks run on from group to group; counting from the group's first keeps the sums small.
-    first = ranked.groupBy("product_group").agg(F.min("salesrank_rank").alias("x0"), F.min(f"{column}_rank").alias("y0")).withColumnRenamed("product_group", "g")
-    x, y = F.col("salesrank_rank") - F.col("x0"), F.col(f"{column}_rank") - F.col("y0")
+    # A side with a single value has no variance to divide by, so such a group gives no pairs.
     varied = (F.min("salesrank") < F.max("salesrank")) & (F.min(column) < F.max(column))
+    first = (ranked.groupBy("product_group").agg(F.min("salesrank_rank").alias("x0"), F.min(f"{column}_rank").alias("y0"), varied.alias("varied"))
+             .withColumnRenamed("product_group", "g"))
+    x, y = F.when(F.col("varied"), F.col("salesrank_rank") - F.col("x0")), F.col(f"{column}_rank") - F.col("y0")
     return (ranked.join(first, F.col("product_group").eqNullSafe(F.col("g"))).groupBy("product_group")
-            .agg(F.count("*").alias(f"{name}_products"), F.corr(x, y).alias("r"), varied.alias("varied"))
-            .select(F.col("product_group").alias("g"), f"{name}_products", F.when(F.col("varied"), F.col("r")).alias(f"{name}_correlation")))
+            .agg(F.count("*").alias(f"{name}_products"), F.corr(x, y).alias(f"{name}_correlation"))
+            .withColumnRenamed("product_group", "g"))
 
 
 def salesrank_review_correlation(product: DataFrame, reviews: DataFrame) -> DataFrame:

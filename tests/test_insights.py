@@ -101,6 +101,15 @@ def test_rank_correlation(spark):
     assert_same_rows(got, correlation.SALESRANK_REVIEW_CORRELATION_SQL, root)
 
 
+def test_rank_correlation_of_groups_with_a_single_value(spark):
+    products = [(f"{g}{i}", g, 5 if g == "same rank" else i + 1) for g in ("same rank", "same reviews", "varied") for i in range(3)]
+    reviews = [(asin, rating) for asin, g, rank in products for rating in [rank] * (1 if g == "same reviews" else int(asin[-1]) + 1)]
+    got = correlation.salesrank_review_correlation(spark.createDataFrame(products, "asin string, product_group string, salesrank int"),
+                                                   spark.createDataFrame(reviews, "product_asin string, rating int"))
+    want = {("same rank", 3, 3, None, None), ("same reviews", 3, 3, None, 1.0), ("varied", 3, 3, 1.0, 1.0)}
+    assert {tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in got.collect()} == want
+
+
 def cheapest(days, penalty):
     """All cuts of a short series; of equal costs fewer periods win, then earlier starts from the last period on."""
     best = []
