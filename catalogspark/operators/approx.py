@@ -102,6 +102,9 @@ def _rare_members(members: DataFrame, sizes: DataFrame, threshold: float, min_cl
     t * n and ``min_clients``.  So they share one of the first n - shared + 1 members
     of each.  Members of equal rarity stay together, so only counts per rarity are
     ordered, never a set.
+
+    :return: ``asin``, ``id_client``, ``clients`` (the set's size), ``last`` (the rarity up to which all
+        its members are here) and ``rest`` (how many are not).
     """
     spread = members.groupBy("id_client").agg(F.count("*").alias("products"))
     rated = members.join(spread, "id_client")
@@ -111,31 +114,46 @@ def _rare_members(members: DataFrame, sizes: DataFrame, threshold: float, min_cl
     cutoff = (rated.groupBy("asin", "products").agg(F.count("*").alias("n"))
               .withColumn("before", F.sum("n").over(upto) - F.col("n"))
               .join(sizes, "asin").filter(F.col("before") < need)
-              .groupBy("asin", "clients").agg(F.max("products").alias("last")))
+              .groupBy("asin", "clients").agg(F.max("products").alias("last"), (F.col("clients") - F.sum("n")).alias("rest")))
     return (rated.join(cutoff, "asin").filter((F.col("products") <= F.col("last")) & (F.col("products") > 1))
-            .select("asin", "id_client", "clients"))
+            .select("asin", "id_client", "clients", "last", "rest"))
+
+
+def _promising_pairs(rare: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of sets that can still reach ``threshold`` given the rare members they share, the smaller set first."""
+    a, b = rare.alias("a"), rare.alias("b")
+    fits = F.least("a.clients", "b.clients") >= F.lit(threshold - 1e-9) * F.greatest("a.clients", "b.clients")
+    a_smaller = F.struct("a.clients", "a.asin") < F.struct("b.clients", "b.asin")
+    # Past the lower of both rarities, that set's own rest bounds what can still be shared.
+    rest = (F.when(F.col("a.last") < F.col("b.last"), F.col("a.rest")).when(F.col("a.last") > F.col("b.last"), F.col("b.rest"))
+            .otherwise(F.least("a.rest", "b.rest")))
+    return (a.join(b, (F.col("a.id_client") == F.col("b.id_client")) & (F.col("a.asin") < F.col("b.asin")) & fits)
+            .select(F.when(a_smaller, F.col("a.asin")).otherwise(F.col("b.asin")).alias("small"),
+                    F.when(a_smaller, F.col("b.asin")).otherwise(F.col("a.asin")).alias("large"),
+                    (F.col("a.clients") + F.col("b.clients")).alias("both"), rest.alias("rest"))
+            .groupBy("small", "large", "both", "rest").agg(F.count("*").alias("met"))
+            .filter(F.col("met") + F.col("rest") >= F.lit(threshold / (1 + threshold)) * F.col("both") - 1e-6))
 
 
 def similar_reviewer_sets(reviews: DataFrame, threshold: float = 0.5, min_clients: int = 20) -> DataFrame:
     """Product pairs whose distinct-reviewer sets have Jaccard similarity >= ``threshold``.
 
     The result is exact.  Only products that share one of their rarest reviewers
-    are compared (see ``_rare_members``), and only if their sizes allow the
-    similarity, so a customer who reviewed every product does not pair them up.
+    meet (see ``_rare_members``), and only if their sizes allow the similarity, so a
+    customer who reviewed every product does not pair them up.  Most pairs share too
+    few rare reviewers to get there even if all others were shared; the whole sets
+    are compared for the remaining pairs only, member by member of the smaller one.
     """
     members = reviews.select(F.col("product_asin").alias("asin"), "id_client").distinct()
     sizes = members.groupBy("asin").agg(F.count("*").alias("clients")).filter(F.col("clients") >= min_clients)
     members = cut_lineage(members.join(sizes.select("asin"), "asin", "left_semi"))
     sizes = members.groupBy("asin").agg(F.count("*").alias("clients"))
     rare = cut_lineage(_rare_members(members, sizes, threshold, min_clients))
-    a, b = rare.alias("a"), rare.alias("b")
-    fits = F.least("a.clients", "b.clients") >= F.lit(threshold - 1e-9) * F.greatest("a.clients", "b.clients")
-    candidates = (a.join(b, (F.col("a.id_client") == F.col("b.id_client")) & (F.col("a.asin") < F.col("b.asin")) & fits)
-                  .select(F.col("a.asin").alias("asin_a"), F.col("b.asin").alias("asin_b"),
-                          (F.col("a.clients") + F.col("b.clients")).alias("both")).distinct())
-    shared = (candidates.join(members.withColumnRenamed("asin", "asin_a"), "asin_a")
-              .join(members.withColumnRenamed("asin", "asin_b"), ["asin_b", "id_client"], "left_semi")
-              .groupBy("asin_a", "asin_b", "both").agg(F.count("*").alias("shared")))
+    candidates = _promising_pairs(rare, threshold)
+    shared = (candidates.select("small", "large", "both").join(members.withColumnRenamed("asin", "small"), "small")
+              .join(members.withColumnRenamed("asin", "large"), ["large", "id_client"])
+              .groupBy(F.least("small", "large").alias("asin_a"), F.greatest("small", "large").alias("asin_b"), "both")
+              .agg(F.count("*").alias("shared")))
     return (shared.withColumn("jaccard", F.col("shared") / (F.col("both") - F.col("shared")))
             .filter(F.col("jaccard") >= threshold).select("asin_a", "asin_b", "jaccard"))
 

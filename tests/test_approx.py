@@ -162,3 +162,14 @@ def test_a_customer_who_reviewed_everything_pairs_up_nothing(spark):
     members = reviews.select(reviews.product_asin.alias("asin"), "id_client").distinct()
     sizes = members.groupBy("asin").count().withColumnRenamed("count", "clients")
     assert X._rare_members(members, sizes, 0.2, 5).filter("id_client = 'H'").count() == 0
+
+
+def test_large_sets_that_share_one_rare_reviewer_are_not_compared(spark):
+    sets = {"A": range(40), "B": range(39, 79), "C": range(100, 140), "D": range(104, 144)}
+    rows = [(asin, str(c)) for asin, clients in sets.items() for c in clients]
+    members = spark.createDataFrame(rows, "asin string, id_client string")
+    sizes = members.groupBy("asin").agg(F.count("*").alias("clients"))
+    pairs = X._promising_pairs(X._rare_members(members, sizes, 0.2, 5), 0.2).collect()
+    assert [(r.small, r.large, r.both) for r in pairs] == [("C", "D", 80)]
+    got = X.similar_reviewer_sets(members.withColumnRenamed("asin", "product_asin"), 0.2, 5).collect()
+    assert [(r.asin_a, r.asin_b, round(r.jaccard, 9)) for r in got] == [("C", "D", round(36 / 44, 9))]
