@@ -1,8 +1,10 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from catalogspark import jobs
 from catalogspark.operators import learning as M
+from catalogspark.session import cut_lineage
 from conftest import data_dir, duck
 
 
@@ -77,3 +79,13 @@ def test_segments_cover_every_customer(spark, root):
     clients = duck(root).execute("SELECT count(DISTINCT id_client) FROM reviews").fetchall()[0][0]
     assert len(got) == clients == got["id_client"].nunique()
     assert got["segment"].nunique() > 1
+
+
+def test_checkpointed_rounds_keep_no_shuffle_files(spark):
+    def stored():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_")}
+    before = stored()
+    counts = cut_lineage(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count())
+    assert not stored() - before
+    assert counts.count() == 7
