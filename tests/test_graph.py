@@ -163,3 +163,11 @@ def test_ancestor_closure_with_a_cycle(spark):
     df = spark.createDataFrame(rows, "child_id long, parent_id long, depth int")
     got = {(r.category_id, r.ancestor_id): r.distance for r in G.ancestor_closure(df).collect()}
     assert got == {(2, 1): 1, (3, 2): 1, (3, 1): 2, (4, 5): 1, (5, 4): 1, (4, 4): 2, (5, 5): 2}
+
+
+def test_planned_size_stays_bounded_however_many_rounds_run(spark):
+    """Each round joins the labels with themselves, which must not multiply the size that the planner expects."""
+    path = spark.range(40).selectExpr("format_string('%04d', id) AS src", "format_string('%04d', id + 1) AS dst")
+    labels = G.component_labels(path)
+    assert labels.filter("label = '0000'").count() == labels.count() == 41
+    assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bitLength() < 64
