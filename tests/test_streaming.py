@@ -173,3 +173,10 @@ def test_a_batch_writes_only_its_own_rows(spark, tmp_path):
     ST.upsert(spark.createDataFrame([(44 % 7, 44), (None, 44)], "k int, v int"), 44, path, ["k"])  # replayed
     assert spark.read.parquet(path).filter("batch = 43").count() == 2
     assert {r.k: r.v for r in ST.read_upserted(spark, path).collect()} == {None: 44, **{i % 7: i for i in range(38, 45)}}
+
+
+def test_state_lies_on_disk_and_not_in_the_heap(spark, tmp_path, split_reviews):
+    run_twice(spark, tmp_path, split_reviews, SR.review_bursts)
+    files = [f.suffix for f in (tmp_path / "ckpt" / "state").rglob("*") if f.is_file()]
+    assert ".zip" in files and ".delta" not in files
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
