@@ -170,4 +170,4 @@ def test_planned_size_stays_bounded_however_many_rounds_run(spark):
     path = spark.range(40).selectExpr("format_string('%04d', id) AS src", "format_string('%04d', id + 1) AS dst")
     labels = G.component_labels(path)
     assert labels.filter("label = '0000'").count() == labels.count() == 41
-    assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bitLength() < 64
+    assert int(str(labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 2 ** 63
