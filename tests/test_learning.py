@@ -81,6 +81,12 @@ def test_segments_cover_every_customer(spark, root):
     assert got["segment"].nunique() > 1
 
 
+def test_segments_are_fitted_on_stored_features(spark, root):
+    # Each pass over the customers would otherwise join and sum all reviews again.
+    files = jobs.customer_segments_job(spark, root).inputFiles()
+    assert files and not [f for f in files if "reviews.parquet" in f]
+
+
 def test_checkpointed_rounds_keep_no_shuffle_files(spark):
     def stored():
         files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
