@@ -74,8 +74,12 @@ def not_null_violations(tables: CatalogTables) -> DataFrame:
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
-    """Rows of ``child`` whose ``column`` matches no ``key`` of ``parent``."""
-    keys = parent.select(F.col(key).alias("__key")).distinct()
+    """Rows of ``child`` whose ``column`` matches no ``key`` of ``parent``.
+
+    The distinct keys are hashed and the rows stream past them: a sort would hold
+    all rows of a much-used key in one task.
+    """
+    keys = parent.select(F.col(key).alias("__key")).distinct().hint("shuffle_hash")
     return child.join(keys, child[column] == keys["__key"], "left_anti")
 
 

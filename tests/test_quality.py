@@ -13,3 +13,20 @@ def test_check_matches_sql(spark, name, scale):
     root = data_dir(scale)
     job = getattr(jobs, name + "_job")
     assert_same_rows(job(spark, root), getattr(Q, name.upper() + "_SQL"), root)
+
+
+def plan_of(spark, job):
+    """The physical plan of a job over tables too large to broadcast."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        return job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+
+
+@pytest.mark.parametrize("name", ["review_orphans"])
+def test_reviews_of_one_product_are_never_sorted_to_find_it(spark, name):
+    plan = plan_of(spark, getattr(jobs, name + "_job"))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
