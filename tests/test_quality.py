@@ -26,7 +26,7 @@ def plan_of(spark, job):
         spark.conf.set(limit, before)
 
 
-@pytest.mark.parametrize("name", ["review_orphans", "top_reviewers", "adhoc_catalog_sql"])
+@pytest.mark.parametrize("name", ["review_orphans", "top_reviewers", "adhoc_catalog_sql", "constraint_report"])
 def test_reviews_of_one_product_are_never_sorted_to_find_it(spark, name):
     plan = plan_of(spark, getattr(jobs, name + "_job"))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
