@@ -120,8 +120,12 @@ def constraint_report(tables: CatalogTables) -> DataFrame:
 
 
 def repeated_reviews(reviews: DataFrame) -> DataFrame:
-    """Review contents stored on two or more rows, with the copy count and smallest id."""
-    return (reviews.groupBy(*REVIEW_CONTENT)
+    """Review contents stored on two or more rows, with the copy count and smallest id.
+
+    Few reviews repeat, so counting before the shuffle would only hold most of a
+    file's rows in memory; equal rows are brought together first.
+    """
+    return (reviews.repartition(*REVIEW_CONTENT).groupBy(*REVIEW_CONTENT)
             .agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("first_id"))
             .filter(F.col("copies") >= 2))
 

@@ -30,3 +30,9 @@ def plan_of(spark, job):
 def test_reviews_of_one_product_are_never_sorted_to_find_it(spark, name):
     plan = plan_of(spark, getattr(jobs, name + "_job"))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_repeated_reviews_are_counted_where_equal_rows_meet(spark):
+    # Counting before the shuffle would hold most rows of a file in memory.
+    plan = plan_of(spark, jobs.repeated_reviews_job)
+    assert plan.rindex("Aggregate") < plan.index("Exchange")
