@@ -81,9 +81,10 @@ def test_segments_cover_every_customer(spark, root):
     assert got["segment"].nunique() > 1
 
 
-def test_segments_are_fitted_on_stored_features(spark, root):
-    # Each pass over the customers would otherwise join and sum all reviews again.
-    files = jobs.customer_segments_job(spark, root).inputFiles()
+@pytest.mark.parametrize("job", [jobs.customer_segments_job, jobs.helpful_review_classifier_job])
+def test_models_are_fitted_on_stored_features(spark, root, job):
+    # Each pass of the fit would otherwise join and sum all reviews again.
+    files = job(spark, root).inputFiles()
     assert files and not [f for f in files if "reviews.parquet" in f]
 
 
