@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogspark.schema import FOREIGN_KEYS, NOT_NULL, PRIMARY_KEYS, CatalogTables
-from catalogspark.session import cut_lineage
+from catalogspark.session import cut_lineage, store_step
 
 
 def as_text(columns: list[str]) -> Column:
@@ -34,7 +34,8 @@ def judge_rows(tables: CatalogTables, name: str) -> tuple[DataFrame, DataFrame]:
     A row goes as ``missing_value`` if it lacks a required value, as ``orphaned`` if
     it names a parent that does not exist, and as ``repeated`` if another row of
     its key stays; that one is the smallest in column order, so reruns agree.
-    Only keys with several rows are sorted out row by row.
+    Only keys with several rows are sorted out row by row.  They are stored first:
+    where they are few, as their size then tells, the table's rows need not be shuffled to find them.
     """
     df, keys = getattr(tables, name), list(PRIMARY_KEYS[name])
     columns, required = df.columns, [c for t, c in NOT_NULL if t == name]
@@ -45,11 +46,11 @@ def judge_rows(tables: CatalogTables, name: str) -> tuple[DataFrame, DataFrame]:
             parents = getattr(tables, parent).select(F.col(key).alias(there)).distinct()
             df = df.join(parents, F.col(column) == F.col(there), "left")
             reason = reason.when(F.col(there).isNull(), "orphaned")
-    judged = cut_lineage(df.select(*columns, reason.alias("reason")))
+    judged = store_step(df.select(*columns, reason.alias("reason")))
     sound, unsound = judged.filter("reason is null").drop("reason"), judged.filter("reason is not null")
-    crowded = sound.groupBy(*keys).agg(F.count("*").alias("__rows")).filter("__rows > 1").drop("__rows")
+    crowded = store_step(sound.groupBy(*keys).agg(F.count("*").alias("__rows")).filter("__rows > 1").drop("__rows"))
     alone = sound.join(crowded, keys, "left_anti").select(*columns)
-    several = cut_lineage(sound.join(crowded, keys, "left_semi").groupBy(*columns).agg(F.count("*").alias("__copies")))
+    several = store_step(sound.join(crowded, keys, "left_semi").groupBy(*columns).agg(F.count("*").alias("__copies")))
     stays = several.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(F.min(F.struct(*columns)).alias("__stays"))
     marked = several.join(stays, _match(keys, [f"__{k}" for k in keys])).withColumn("__stay", F.struct(*columns).eqNullSafe(F.col("__stays")))
     removed = each_copy(marked, F.col("__copies") - F.col("__stay").cast("int")).select(*columns, F.lit("repeated").alias("reason"))

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from catalogspark.operators import dump as D
+from catalogspark.operators.repair import judge_rows
 from catalogspark.plans import load as L
 from catalogspark.plans import refresh as RF
 from catalogspark.plans import repair as RP
@@ -41,6 +42,18 @@ def test_repair_of_rows_without_required_values(spark, tmp_path):
     assert got == {"product": (1, 0, 1), "similars": (1, 0, 3), "reviews": (0, 0, 0), "category": (1, 0, 1), "products_per_category": (1, 0, 1)}
 
 
+def test_few_repeated_keys_are_found_without_shuffling_the_table(spark):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "50000")  # the repeated ids fit, the reviews do not
+    try:
+        kept, _ = judge_rows(read_tables(spark, data_dir("sf0.01")), "reviews")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_second_load_conflicts(spark, tmp_path):
     root, out = data_dir("odd"), str(tmp_path / "out")
     got = {tuple(r)[:3]: tuple(r)[3:] for r in RP.second_load_conflicts(read_dump_lines(spark, root), read_tables(spark, root), out).collect()}
