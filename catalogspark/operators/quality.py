@@ -20,9 +20,13 @@ REVIEW_CONTENT = ("product_asin", "date", "id_client", "rating", "votes", "helpf
 
 
 def duplicate_keys(df: DataFrame, keys) -> DataFrame:
-    """Key values held by more than one row, with their row count."""
+    """Key values held by more than one row, with their row count.
+
+    Few keys repeat, so counting before the shuffle would only hold most of a
+    file's keys in memory; equal keys are brought together first.
+    """
     keys = list(keys)
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
+    return (df.select(*keys).repartition(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
             .filter(F.col("row_count") > 1))
 
 

@@ -36,3 +36,9 @@ def test_repeated_reviews_are_counted_where_equal_rows_meet(spark):
     # Counting before the shuffle would hold most rows of a file in memory.
     plan = plan_of(spark, jobs.repeated_reviews_job)
     assert plan.rindex("Aggregate") < plan.index("Exchange")
+
+
+@pytest.mark.parametrize("name", ["similar_duplicate_edges", "category_link_duplicates", "review_duplicate_ids"])
+def test_keys_are_counted_where_equal_ones_meet(spark, name):
+    plan = plan_of(spark, getattr(jobs, name + "_job"))
+    assert plan.rindex("Aggregate") < plan.index("Exchange")
