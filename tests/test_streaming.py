@@ -180,3 +180,13 @@ def test_state_lies_on_disk_and_not_in_the_heap(spark, tmp_path, split_reviews):
     files = [f.suffix for f in (tmp_path / "ckpt" / "state").rglob("*") if f.is_file()]
     assert ".zip" in files and ".delta" not in files
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_large_backlog_is_taken_in_several_batches(spark, tmp_path, split_reviews, monkeypatch):
+    monkeypatch.setattr(ST, "BATCH_BYTES", 2 * split_reviews[0].stat().st_size)
+    out = str(tmp_path / "out")
+    SR.review_dedup(ST.read_stream(spark, str(split_reviews[0].parent), SCHEMAS["reviews"]), out, str(tmp_path / "ckpt"))
+    assert spark.read.parquet(out).select("batch").distinct().count() > 1
+    same(ST.read_upserted(spark, out).select("id", *SR.CONTENT, "copies"),
+         "SELECT min(id), product_asin, date, id_client, rating, votes, helpful, count(*) FROM reviews "
+         "GROUP BY product_asin, date, id_client, rating, votes, helpful")
