@@ -88,6 +88,22 @@ def test_components(similars_df, similar_rows):
     assert got == want
 
 
+def test_components_follow_the_links_once_a_round(spark, similars_df, monkeypatch):
+    plans, store = [], G.store_step
+
+    def stored(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df)
+    monkeypatch.setattr(G, "store_step", stored)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        G.component_labels(G.similar_graph(similars_df)[1])
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    follows = [plan.count("FileScan parquet [a#") for plan in plans[2:]]
+    assert 1 in follows and max(follows) == 1
+
+
 def test_pagerank(similars_df, similar_rows):
     nodes, out = graph(similar_rows)
     order = sorted(nodes)
